@@ -15,7 +15,16 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
     for name in TABLES:
         path = os.path.join(tables_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    return Result([d[0] for d in cur.description], cur.fetchall())
+
+
+class Result:
+    """Column names and rows of a DuckDB query, NULLs kept as None."""
+
+    def __init__(self, columns, rows):
+        self.columns = columns
+        self.rows = rows
 
 
 def _norm(v):
@@ -58,10 +67,10 @@ def close(a, b, rel=1e-9, abs_=1e-9):
     return a == b
 
 
-def assert_same(spark_df, expected: pd.DataFrame, rel=1e-9):
-    got = spark_df.toPandas()
-    assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
-    g, e = rows_of(got), rows_of(expected)
+def assert_same(spark_df, expected, rel=1e-9):
+    assert list(spark_df.columns) == list(expected.columns), (list(spark_df.columns), list(expected.columns))
+    g = sorted(tuple(_norm(v) for v in row) for row in spark_df.collect())
+    e = sorted(tuple(_norm(v) for v in row) for row in expected.rows)
     assert len(g) == len(e), f"{len(g)} rows, expected {len(e)}"
     bad = [(x, y) for x, y in zip(g, e) if not all(close(p, q, rel) for p, q in zip(x, y))]
     assert not bad, f"{len(bad)} differing rows, first: {bad[:3]}"
