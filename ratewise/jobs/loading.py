@@ -154,3 +154,32 @@ def features_after_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     replay.apply_batches(spark, path, _stage(spark, tables_dir), f"{run}/log")
     reduced = staging.latest_per_key(staging.staging(raw_table.read(spark, path)))
     return publish_table(feat.features(reduced), FEATURES_TABLE, f"{run}/features", run)
+
+
+def refresh_end_to_end(spark: SparkSession, tables_dir: str, mode: str = "incremental",
+                       run_time=config.DEFAULT_RUN_TIME) -> DataFrame:
+    """Load, rebuild the staging view and both marts, then return the eight checks."""
+    from ratewise.plans import refresh
+
+    run = new_run_dir(spark, f"refresh-{mode}")
+    path = _import_raw(spark, tables_dir, run)
+    report = refresh.refresh(spark, path, read_table(spark, tables_dir, "load_requests"),
+                             read_table(spark, tables_dir, "rate_payloads"), run, mode, run_time)
+    out = f"{run}/check_report"
+    report.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def catch_up_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the raw table by replaying every loader run in request order."""
+    from ratewise.plans import catchup
+
+    run = new_run_dir(spark, "catch-up")
+    path = _import_raw(spark, tables_dir, run)
+    batch = catchup.catch_up_batch(read_table(spark, tables_dir, "load_requests"),
+                                   P.judge(read_table(spark, tables_dir, "rate_payloads")),
+                                   raw_table.read(spark, path))
+    stage_path = f"{run}/stage"
+    if ingest.write_stage(batch, stage_path):
+        raw_table.upsert(spark, path, ingest.read_stage(spark, stage_path))
+    return raw_table.read(spark, path)

@@ -87,3 +87,74 @@ def test_load_counts(spark, data_root, folder):
     expected = sorted(per.items(), key=str) + [(None, sum(per.values()))]
     got = {r["series_id"]: r["n_rows"] for r in loading.load_counts(spark, tables_dir).collect()}
     assert got == dict(expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_refresh_reports_checks_on_loaded_table(spark, data_root, folder):
+    from ratewise.operators import quality, staging
+    from ratewise.sinks import raw_table
+    tables_dir = _tables(data_root, folder)
+    report = {(r[0], r[1], r[2]): (r[3], r[4]) for r in loading.refresh_end_to_end(spark, tables_dir).collect()}
+    assert len(report) == 8
+    # The published models are those of the loaded table.
+    loaded = loading.ingest_incremental(spark, tables_dir)
+    staged = staging.staging(loaded)
+    expected = {(r[0], r[1], r[2]): (r[3], r[4])
+                for r in quality.check_report(staged, staging.daily_rates(staged)).collect()}
+    assert report == expected
+    assert spark.table("analytics.features").count() == staging.latest_per_key(staged).count()
+    assert spark.table("staging.observations").count() == staged.count()
+
+
+def py_catch_up(spark, tables_dir):
+    """Runs applied one at a time, exactly as a sequential loader would."""
+    reqs = sorted((r for r in rjobs.validate_requests(spark, tables_dir).collect() if r["is_valid"]),
+                  key=lambda r: r["request_id"])
+    meta = {r["request_id"]: r for r in spark.read.schema(schemas.REQUESTS).parquet(
+        os.path.join(tables_dir, "load_requests.parquet")).collect()}
+    payloads = spark.read.schema(schemas.PAYLOADS).parquet(os.path.join(tables_dir, "rate_payloads.parquet")).collect()
+    best = {}
+    for p in payloads:
+        reason, _, rows = py_judge(p["http_status"], p["body"], p["series_id"])
+        if reason is None:
+            k = (p["fetched_at"], p["payload_id"])
+            if p["request_id"] not in best or k > best[p["request_id"]][0]:
+                best[p["request_id"]] = (k, rows)
+    raw = spark.read.schema(schemas.RAW).parquet(os.path.join(tables_dir, "rate_observations.parquet")).collect()
+    table = {}
+    extra = []
+    for r in raw:
+        if r["series_id"] is None or r["observation_date"] is None:
+            extra.append(_norm_row(tuple(r)))
+        else:
+            table.setdefault((r["series_id"], r["observation_date"]), []).append(_norm_row(tuple(r)))
+    runs = {}
+    for r in reqs:
+        runs.setdefault((meta[r["request_id"]]["requested_at"], r["run_id"]), []).append(r)
+    for (at, run_id), rs in sorted(runs.items()):
+        for r in rs:
+            sid = r["series_id"]
+            if r["mode_resolved"] == "backfill":
+                lo, hi, strict = r["start_date"], r["end_date"], False
+            else:
+                dates = [d for (s, d) in table if s == sid]
+                mark = max(dates) if dates else None
+                lo, hi, strict = (mark, meta[r["request_id"]]["as_of"], True) if mark else \
+                    (dt.date(2019, 1, 1), meta[r["request_id"]]["as_of"], False)
+            if r["request_id"] not in best:
+                continue
+            loaded = {}
+            for d, v in best[r["request_id"]][1]:
+                if (d > lo if strict else d >= lo) and d <= hi:
+                    loaded[d] = v
+            for d, v in loaded.items():
+                table[(sid, d)] = [_norm_row((sid, d, v, at.replace(tzinfo=None) if at.tzinfo else at, "rates_api"))]
+    out = extra + [row for rows in table.values() for row in rows]
+    return sorted(out, key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_catch_up_matches_sequential_runs(spark, data_root, folder):
+    tables_dir = _tables(data_root, folder)
+    got = sorted((_norm_row(tuple(r)) for r in loading.catch_up_runs(spark, tables_dir).collect()), key=repr)
+    assert got == py_catch_up(spark, tables_dir)
