@@ -175,3 +175,15 @@ def test_run_summary_against_brute_force(spark, data_root, folder):
     got = {r["run_id"]: [r["mode_resolved"], r["n_requests"], r["n_valid"], r["n_answered"], r["n_failed"],
                          r["n_unanswered"]] for r in jobs.run_summary(spark, tables_dir).collect()}
     assert got == exp
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_normalize_equals_batch(spark, data_root, folder):
+    from ratewise.jobs import requests as jobs
+    from ratewise.jobs import streams
+    tables_dir = _landed(data_root, folder)
+
+    def rows(df):
+        return sorted((r[0], r[1], r[2], "nan" if math.isnan(r[3]) else r[3]) for r in df.collect())
+
+    assert rows(streams.stream_normalize_payloads(spark, tables_dir)) == rows(jobs.normalize_payloads(spark, tables_dir))
