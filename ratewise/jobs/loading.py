@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratewise import config, schemas
 from ratewise.operators import merge as M
@@ -25,14 +25,17 @@ def _import_raw(spark: SparkSession, tables_dir: str, run_dir: str) -> str:
 def _stage_job(spark, tables_dir, mode, run_time):
     run = new_run_dir(spark, f"stage-{mode}")
     requests = read_table(spark, tables_dir, "load_requests")
-    judged = P.judge(read_table(spark, tables_dir, "rate_payloads"))
-    if mode == "incremental":
-        batch = ingest.incremental_batch(requests, judged, read_observations(spark, tables_dir), run_time)
-    else:
-        batch = ingest.backfill_batch(requests, judged, run_time)
-    stage_path = f"{run}/stage"
-    if not ingest.write_stage(batch, stage_path):
-        return spark.createDataFrame([], schemas.RAW)
+    judged = P.judge(read_table(spark, tables_dir, "rate_payloads")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if mode == "incremental":
+            batch = ingest.incremental_batch(requests, judged, read_observations(spark, tables_dir), run_time)
+        else:
+            batch = ingest.backfill_batch(requests, judged, run_time)
+        stage_path = f"{run}/stage"
+        if not ingest.write_stage(batch, stage_path):
+            return spark.createDataFrame([], schemas.RAW)
+    finally:
+        judged.unpersist()
     return ingest.read_stage(spark, stage_path)
 
 
@@ -176,10 +179,14 @@ def catch_up_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     run = new_run_dir(spark, "catch-up")
     path = _import_raw(spark, tables_dir, run)
-    batch = catchup.catch_up_batch(read_table(spark, tables_dir, "load_requests"),
-                                   P.judge(read_table(spark, tables_dir, "rate_payloads")),
-                                   raw_table.read(spark, path))
-    stage_path = f"{run}/stage"
-    if ingest.write_stage(batch, stage_path):
+    judged = P.judge(read_table(spark, tables_dir, "rate_payloads")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        batch = catchup.catch_up_batch(read_table(spark, tables_dir, "load_requests"), judged,
+                                       raw_table.read(spark, path))
+        stage_path = f"{run}/stage"
+        staged = ingest.write_stage(batch, stage_path)
+    finally:
+        judged.unpersist()
+    if staged:
         raw_table.upsert(spark, path, ingest.read_stage(spark, stage_path))
     return raw_table.read(spark, path)

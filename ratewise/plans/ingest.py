@@ -109,17 +109,22 @@ def load(spark: SparkSession, raw_path: str, requests: DataFrame, payloads: Data
     """
     if mode not in config.MODES:
         raise ValueError(f"unknown load mode {mode!r}")
-    judged = P.judge(payloads)
-    quarantine_path = f"{run_dir}/quarantine"
-    P.quarantine(judged).write.mode("overwrite").parquet(quarantine_path)
-    raw = raw_table.read(spark, raw_path) if raw_table.exists(spark, raw_path) else \
-        spark.createDataFrame([], schemas.RAW)
-    if mode == "incremental":
-        batch = incremental_batch(requests, judged, raw, run_time, default_start)
-    else:
-        batch = backfill_batch(requests, judged, run_time, default_start)
-    stage_path = f"{run_dir}/stage"
-    if not write_stage(batch, stage_path):
-        return LoadResult(None, quarantine_path, [])
+    # Judged answers feed the quarantine, the answer choice and the rows; keep
+    # them for the load so the answers are parsed once.
+    judged = P.judge(payloads).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        quarantine_path = f"{run_dir}/quarantine"
+        P.quarantine(judged).write.mode("overwrite").parquet(quarantine_path)
+        raw = raw_table.read(spark, raw_path) if raw_table.exists(spark, raw_path) else \
+            spark.createDataFrame([], schemas.RAW)
+        if mode == "incremental":
+            batch = incremental_batch(requests, judged, raw, run_time, default_start)
+        else:
+            batch = backfill_batch(requests, judged, run_time, default_start)
+        stage_path = f"{run_dir}/stage"
+        if not write_stage(batch, stage_path):
+            return LoadResult(None, quarantine_path, [])
+    finally:
+        judged.unpersist()
     years = raw_table.upsert(spark, raw_path, read_stage(spark, stage_path))
     return LoadResult(stage_path, quarantine_path, years)

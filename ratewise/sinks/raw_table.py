@@ -1,9 +1,9 @@
 """The raw observation table stored as Parquet partitioned by observation year.
 
-Rows are range-partitioned on (year, series, date) before the write, so each
-task writes a contiguous slice: a large year is spread over several files,
-a small one fits in one, and each file is sorted by series then date (min/max
-statistics then skip whole files for a series filter).
+Rows are rebalanced by year before the write (an adaptive shuffle that splits
+a large year over several tasks and packs small years together, without a
+sampling pass over the input), and each file is sorted by series then date,
+so min/max statistics skip whole row groups for a series filter.
 
 Upserts rewrite only the year folders the batch touches: the writer runs in
 dynamic partition-overwrite mode (set on the writer, so safety never depends
@@ -26,7 +26,7 @@ def with_year(df: DataFrame) -> DataFrame:
 def write_by_year(df: DataFrame, path: str) -> None:
     """Write raw rows under ``path/obs_year=YYYY``, replacing only the years present."""
     (with_year(df)
-     .repartitionByRange("obs_year", "series_id", "observation_date")
+     .hint("rebalance", "obs_year")
      .sortWithinPartitions("obs_year", "series_id", "observation_date")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
