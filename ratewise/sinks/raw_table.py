@@ -52,8 +52,17 @@ def read(spark: SparkSession, path: str) -> DataFrame:
 
 
 def touched_years(batch: DataFrame) -> list[int]:
-    """Distinct observation years of a batch (at most a few hundred values)."""
-    return sorted(r[0] for r in batch.select(F.year("observation_date")).distinct().collect() if r[0] is not None)
+    """Distinct observation years of a batch (at most a few hundred values).
+
+    Raises when a batch row has a NULL series or date: such a row can never
+    match a stored key, so it would be inserted again by every replay.
+    """
+    stats = batch.agg(
+        F.count_if(F.col("series_id").isNull() | F.col("observation_date").isNull()).alias("null_keys"),
+        F.collect_set(F.year("observation_date")).alias("years")).collect()[0]
+    if stats["null_keys"]:
+        raise ValueError(f"batch has {stats['null_keys']} rows with a NULL series_id or observation_date")
+    return sorted(stats["years"])
 
 
 def upsert(spark: SparkSession, path: str, batch: DataFrame) -> list[int]:
