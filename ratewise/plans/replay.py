@@ -13,9 +13,11 @@ same batches, which leaves the table as it was (the merge is idempotent).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise import schemas
 from ratewise.operators import merge as M
 from ratewise.sinks import raw_table
 
@@ -29,18 +31,32 @@ def _read_log(spark: SparkSession, path: str) -> DataFrame | None:
 def apply_batches(spark: SparkSession, raw_path: str, stage: DataFrame, log_dir: str) -> list[int]:
     """Apply every not-yet-applied batch of ``stage`` to the table at ``raw_path``.
 
-    Writes ``log_dir/rejected`` (conflicting keys of rejected batches) and
-    appends accepted ids to ``log_dir/applied``.  Returns the years rewritten.
+    Writes ``log_dir/rejected`` (conflicting keys of rejected batches), stages
+    the winning rows in ``log_dir/winners`` and appends accepted batch ids to
+    ``log_dir/applied``.  Returns the years rewritten.  The per-(batch, key)
+    value spread is computed once and kept while it feeds the rejected list,
+    the accepted list and the winners.
     """
     applied_path = f"{log_dir}/applied"
     done = _read_log(spark, applied_path)
     pending = stage if done is None else stage.join(done.select("batch_id"), "batch_id", "left_anti")
-    conflicts = M.batch_key_conflicts(pending)
-    conflicts.write.mode("append").parquet(f"{log_dir}/rejected")
-    years = raw_table.upsert(spark, raw_path, M.replay_winners(pending))
-    accepted = (pending.join(M.rejected_batches(pending), "batch_id", "left_anti")
-                .select("batch_id", "ingested_at").distinct())
-    accepted.write.mode("append").parquet(applied_path)
+    spread = M.key_value_spread(pending).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = spread.filter("conflict").select("batch_id").distinct()
+        (M.batch_key_conflicts(pending.join(bad, "batch_id", "left_semi"))
+         .write.mode("append").parquet(f"{log_dir}/rejected"))
+        accepted = pending.join(bad, "batch_id", "left_anti")
+        best = F.max(F.struct("ingested_at", "batch_id", "value", "source")).alias("b")
+        winners = (accepted.groupBy(*M.KEY).agg(best)
+                   .select(*M.KEY, "b.value", "b.ingested_at", "b.source"))
+        winners_path = f"{log_dir}/winners"
+        winners.write.mode("overwrite").parquet(winners_path)
+        batches = (pending.join(bad, "batch_id", "left_anti")
+                   .groupBy("batch_id").agg(F.max("ingested_at").alias("ingested_at")))
+        years = raw_table.upsert(spark, raw_path, spark.read.schema(schemas.RAW).parquet(winners_path))
+        batches.write.mode("append").parquet(applied_path)
+    finally:
+        spread.unpersist()
     return years
 
 

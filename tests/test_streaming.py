@@ -86,3 +86,20 @@ def test_apply_stream_batches_in_load_order(spark, data_root, tmp_path):
     path = loading._import_raw(spark, tables_dir, run)
     apply_batches.apply_stream(spark, src, path, f"{run}/log", f"{run}/ck", max_files_per_trigger=1)
     assert _rows(raw_table.read(spark, path)) == _rows(loading.replay_stage_batches(spark, tables_dir))
+
+
+def test_replay_restart_applies_each_batch_once(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+    from ratewise.plans import replay
+    from ratewise.sources.tables import read_table
+    tables_dir = _tables(data_root)
+    stage = read_table(spark, tables_dir, "stage_batches")
+    cut = stage.selectExpr("percentile_approx(ingested_at, 0.5)").collect()[0][0]
+    run = str(tmp_path / "run")
+    path = loading._import_raw(spark, tables_dir, run)
+    replay.apply_batches(spark, path, stage.filter(F.col("ingested_at") <= F.lit(cut)), f"{run}/log")
+    replay.apply_batches(spark, path, stage, f"{run}/log")   # picks up the rest only
+    replay.apply_batches(spark, path, stage, f"{run}/log")   # nothing left to apply
+    applied = spark.read.parquet(f"{run}/log/applied")
+    assert applied.count() == applied.select("batch_id").distinct().count()
+    assert _rows(raw_table.read(spark, path)) == _rows(loading.replay_stage_batches(spark, tables_dir))
