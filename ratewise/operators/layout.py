@@ -1,0 +1,22 @@
+"""Spreading inputs that arrive in too few partitions.
+
+A Parquet file with a single row group is read by a single task, however
+much work follows.  For the key-heavy steps (reductions, replays), an input
+with fewer partitions than the cluster has cores is hashed by the step's
+key first: the work then runs on every core, and the aggregates and windows
+keyed by a superset of that key need no exchange of their own.  Inputs
+already split at least that finely are left as they are, so on large tables
+this adds nothing and the map-side partial aggregation still runs before the
+one shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small(df: DataFrame, *keys: str) -> DataFrame:
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want, *keys)
+    return df

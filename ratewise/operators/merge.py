@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.operators.layout import spread_small
+
 KEY = ["series_id", "observation_date"]
 RAW_COLUMNS = ["series_id", "observation_date", "value", "ingested_at", "source"]
 
@@ -33,7 +35,7 @@ def key_value_spread(stage: DataFrame) -> DataFrame:
     semantics (NaN equals NaN, -0.0 equals 0.0), and unlike a distinct count
     it is a plain partial aggregate with a single shuffle.
     """
-    return (stage.groupBy("batch_id", *KEY)
+    return (spread_small(stage, *KEY).groupBy("batch_id", *KEY)
             .agg((F.min("value") != F.max("value")).alias("conflict")))
 
 
@@ -45,10 +47,10 @@ def rejected_batches(stage: DataFrame) -> DataFrame:
 def batch_key_conflicts(stage: DataFrame) -> DataFrame:
     """Keys of a batch carried by rows with different values, with row and value counts.
 
-    Rows are hashed once by (batch, key); the distinct-value count then runs
-    inside those partitions without a second exchange.
+    Spark plans the distinct count as a partial aggregate on (batch, key,
+    value) and a final one on (batch, key).
     """
-    return (stage.repartition("batch_id", *KEY)
+    return (spread_small(stage, *KEY)
             .groupBy("batch_id", *KEY)
             .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("value").alias("n_values"))
             .filter(F.col("n_values") > 1))
@@ -90,6 +92,7 @@ def replay_winners(stage: DataFrame) -> DataFrame:
     with a map-side partial step, so a key restated by thousands of batches
     is folded before the shuffle.
     """
+    stage = spread_small(stage, *KEY)
     accepted = stage.join(rejected_batches(stage), "batch_id", "left_anti")
     best = F.max(F.struct("ingested_at", "batch_id", "value", "source")).alias("b")
     return accepted.groupBy(*KEY).agg(best).select(*KEY, "b.value", "b.ingested_at", "b.source")

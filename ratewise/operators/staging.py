@@ -12,6 +12,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.operators.layout import spread_small
+
 REQUIRED = ("series_id", "observation_date", "value")
 RAW_COLUMNS = ("series_id", "observation_date", "value", "ingested_at", "source")
 
@@ -74,7 +76,7 @@ def latest_per_key(staged: DataFrame) -> DataFrame:
     millions of times is folded before the shuffle.
     """
     best = F.max(F.struct("ingested_at", "value")).alias("best")
-    return (staged.groupBy("series_id", "observation_date").agg(best)
+    return (spread_small(staged, "series_id").groupBy("series_id", "observation_date").agg(best)
             .select("series_id", "observation_date", F.col("best.value").alias("value")))
 
 
