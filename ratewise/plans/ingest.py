@@ -32,6 +32,11 @@ def _ts(value):
     return F.lit(value).cast("timestamp")
 
 
+def stamp_lineage(rows: DataFrame, run_time=config.DEFAULT_RUN_TIME, source: str = config.API_SOURCE) -> DataFrame:
+    """Add the load time of the run (one instant for every row) and the source label."""
+    return rows.withColumns({"ingested_at": _ts(run_time), "source": F.lit(source)})
+
+
 def batch_from_ranges(ranges: DataFrame, judged: DataFrame, run_time=config.DEFAULT_RUN_TIME,
                       source: str = config.API_SOURCE) -> DataFrame:
     """Typed, lineage-stamped rows of the chosen answers inside each request's range.
@@ -44,9 +49,9 @@ def batch_from_ranges(ranges: DataFrame, judged: DataFrame, run_time=config.DEFA
     in_range = (rows.join(ranges.select("request_id", "start_date", "end_date"), "request_id")
                 .filter(F.col("observation_date").between(F.col("start_date"), F.col("end_date"))))
     best = F.max(F.struct("fetched_at", "payload_id", "pos", "value")).alias("b")
-    return (in_range.groupBy("series_id", "observation_date").agg(best)
-            .select("series_id", "observation_date", F.col("b.value").alias("value"),
-                    _ts(run_time).alias("ingested_at"), F.lit(source).alias("source")))
+    rows = (in_range.groupBy("series_id", "observation_date").agg(best)
+            .select("series_id", "observation_date", F.col("b.value").alias("value")))
+    return stamp_lineage(rows, run_time, source)
 
 
 def incremental_batch(requests: DataFrame, judged: DataFrame, raw: DataFrame,

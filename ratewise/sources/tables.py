@@ -51,3 +51,8 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
 
 def read_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_raw(spark, table_path(tables_dir, "rate_observations"))
+
+
+def read_model(spark: SparkSession, name: str) -> DataFrame:
+    """A published model (view or table) by its catalog name, e.g. ``analytics.features``."""
+    return spark.table(name)
