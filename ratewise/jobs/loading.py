@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewise import config, schemas
 from ratewise.operators import merge as M
+from ratewise.operators.layout import spread_small
 from ratewise.operators import payloads as P
 from ratewise.operators import requests as R
 from ratewise.plans import ingest
@@ -84,7 +85,8 @@ def write_raw_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stage(spark, tables_dir):
-    return read_table(spark, tables_dir, "stage_batches")
+    """The staged batches, hashed by key first when the scan has few splits."""
+    return spread_small(read_table(spark, tables_dir, "stage_batches"), *M.KEY)
 
 
 def batch_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,7 +157,7 @@ def features_after_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "replay-features")
     path = _import_raw(spark, tables_dir, run)
     replay.apply_batches(spark, path, _stage(spark, tables_dir), f"{run}/log")
-    reduced = staging.latest_per_key(staging.staging(raw_table.read(spark, path)))
+    reduced = staging.latest_per_key(staging.staging(spread_small(raw_table.read(spark, path), "series_id")))
     return publish_table(feat.features(reduced), FEATURES_TABLE, f"{run}/features", run)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewise import config, schemas
 from ratewise.operators import features as feat
 from ratewise.operators import reports, staging
+from ratewise.operators.layout import spread_small
 from ratewise.session import new_run_dir
 from ratewise.sinks.catalog import publish_table, publish_view, register_table
 from ratewise.sources.tables import read_observations, table_path, read_raw
@@ -19,7 +20,10 @@ FEATURES_TABLE = "analytics.features"
 
 
 def _reduced(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return staging.latest_per_key(staging.staging(read_observations(spark, tables_dir)))
+    # Hashing a few-split scan by series lets the reduction and the feature
+    # window share one exchange; large scans keep the map-side partial step.
+    raw = spread_small(read_observations(spark, tables_dir), "series_id")
+    return staging.latest_per_key(staging.staging(raw))
 
 
 def scan_raw(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,11 @@ from pyspark.sql import DataFrame
 
 
 def spread_small(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash ``df`` by ``keys`` over the cluster's cores when it has fewer partitions.
+
+    Meant for scans (and filters or projections of them): counting the
+    partitions of a plan that contains a shuffle would run that shuffle.
+    """
     want = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < want:
         return df.repartition(want, *keys)

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from ratewise import schemas
 from ratewise.operators import merge as M
-from ratewise.operators.layout import spread_small
 from ratewise.sinks import raw_table
 
 
@@ -41,7 +40,6 @@ def apply_batches(spark: SparkSession, raw_path: str, stage: DataFrame, log_dir:
     applied_path = f"{log_dir}/applied"
     done = _read_log(spark, applied_path)
     pending = stage if done is None else stage.join(done.select("batch_id"), "batch_id", "left_anti")
-    pending = spread_small(pending, *M.KEY)
     spread = M.key_value_spread(pending).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         bad = spread.filter("conflict").select("batch_id").distinct()
