@@ -43,14 +43,26 @@ def rejected_batches(stage: DataFrame) -> DataFrame:
     return key_value_spread(stage).filter("conflict").select("batch_id").distinct()
 
 
-def batch_key_conflicts(stage: DataFrame) -> DataFrame:
+def canonical_value() -> Column:
+    """The value with every NaN and both zeros folded to one representation."""
+    v = F.col("value")
+    return F.when(F.isnan(v), F.lit(float("nan"))).when(v == 0.0, F.lit(0.0)).otherwise(v)
+
+
+def batch_key_conflicts(stage: DataFrame, salt_buckets: int = 64) -> DataFrame:
     """Keys of a batch carried by rows with different values, with row and value counts.
 
-    Spark plans the distinct count as a partial aggregate on (batch, key,
-    value) and a final one on (batch, key).
+    The distinct-value count is exact and skew-proof: values are first
+    grouped by a salt taken from the (canonical) value itself, so equal
+    values always share a bucket, and per-bucket distinct counts add up.  A
+    key holding millions of values is thus spread over ``salt_buckets``
+    tasks instead of one.
     """
-    return (stage.groupBy("batch_id", *KEY)
-            .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("value").alias("n_values"))
+    salt = F.pmod(F.xxhash64(canonical_value()), F.lit(salt_buckets)).alias("_salt")
+    per_bucket = (stage.groupBy("batch_id", *KEY, salt)
+                  .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("value").alias("nv")))
+    return (per_bucket.groupBy("batch_id", *KEY)
+            .agg(F.sum("n").alias("n_rows"), F.sum("nv").alias("n_values"))
             .filter(F.col("n_values") > 1))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise import config
@@ -28,8 +28,10 @@ def validate_requests(requests: DataFrame, default_start: _dt.date = config.DEFA
     'incremental' or 'backfill', exact), 'bad_date' (a backfill bound that is
     neither blank nor a real YYYY-MM-DD date), 'repeated_series' (the run names
     the same series text at a smaller position).  Bounds are set only for
-    backfill rows.  The repeat test is one window partitioned by run and
-    series, whose groups are bounded by the length of a run's series list.
+    backfill rows.  The repeat test compares each row with the smallest
+    position of its (run, series), a grouped minimum with a map-side partial
+    step joined back on the two keys, so even a run naming one series
+    millions of times is folded before any shuffle.
     """
     mode = F.col("mode")
     resolved = (F.when(mode.isNull(), F.lit("incremental"))
@@ -38,7 +40,9 @@ def validate_requests(requests: DataFrame, default_start: _dt.date = config.DEFA
     start = _bound(F.col("start_date"), F.lit(default_start))
     end = _bound(F.col("end_date"), F.col("as_of"))
     bad_date = backfill & (start.isNull() | end.isNull())
-    first_pos = F.min("position").over(Window.partitionBy("run_id", "series_id"))
+    firsts = requests.groupBy("run_id", "series_id").agg(F.min("position").alias("_first"))
+    requests = requests.join(firsts, ["run_id", "series_id"], "left")
+    first_pos = F.col("_first")
     reason = (F.when(resolved.isNull(), F.lit("bad_mode"))
               .when(bad_date, F.lit("bad_date"))
               .when(F.col("position") > first_pos, F.lit("repeated_series")))

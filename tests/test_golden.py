@@ -212,3 +212,19 @@ def test_freshness_boundaries(spark, now, status):
 def test_freshness_of_empty_table_is_error(spark):
     row = quality.freshness(_raw(spark, []), T0).collect()
     assert [(r["newest_ingested_at"], r["age_seconds"], r["status"]) for r in row] == [(None, None, "error")]
+
+
+def test_conflict_counts_against_brute_force(spark):
+    rng = random.Random(3)
+    pool = [1.0, 2.0, 2.5, float("nan"), 0.0, -0.0, 7.25]
+    rows = [(rng.randint(1, 4), rng.choice(["FXA", "FXB"]), D(2024, 1, rng.randint(1, 3)), rng.choice(pool), T0, "s")
+            for _ in range(600)]
+    expected = {}
+    for b, s, d, v, _, _ in rows:
+        canon = "nan" if v != v else (0.0 if v == 0 else v)
+        n, vals = expected.get((b, s, d), (0, set()))
+        expected[(b, s, d)] = (n + 1, vals | {canon})
+    expected = {k: (n, len(v)) for k, (n, v) in expected.items() if len(v) > 1}
+    stage = spark.createDataFrame(rows, schemas.STAGE_BATCHES)
+    got = {(r[0], r[1], r[2]): (r[3], r[4]) for r in M.batch_key_conflicts(stage, salt_buckets=4).collect()}
+    assert got == expected
