@@ -19,10 +19,16 @@ DAILY_TABLE = "analytics.daily_rates"
 FEATURES_TABLE = "analytics.features"
 
 
-def _reduced(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _int(value):
+    return int(value) if value not in (None, "") else None
+
+
+def _reduced(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
     # Hashing a few-split scan by series lets the reduction and the feature
     # window share one exchange; large scans keep the map-side partial step.
-    raw = spread_small(read_observations(spark, tables_dir), "series_id")
+    raw = read_observations(spark, tables_dir)
+    if spread:
+        raw = spread_small(raw, "series_id")
     return staging.latest_per_key(staging.staging(raw))
 
 
@@ -52,15 +58,20 @@ def build_daily_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_table(daily, DAILY_TABLE, f"{run}/daily_rates", run)
 
 
-def build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild and publish ``analytics.features`` from staging."""
+def build_features(spark: SparkSession, tables_dir: str, block_rows: int | None = None) -> DataFrame:
+    """Rebuild and publish ``analytics.features`` from staging.
+
+    ``block_rows`` bounds the rows one window task holds (see
+    ``operators.features.features_blocked``); by default a task holds a series.
+    """
     run = new_run_dir(spark, "features")
-    return publish_table(feat.features(_reduced(spark, tables_dir)), FEATURES_TABLE, f"{run}/features", run)
+    mart = feat.features(_reduced(spark, tables_dir, not block_rows), block_rows=_int(block_rows))
+    return publish_table(mart, FEATURES_TABLE, f"{run}/features", run)
 
 
-def features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def features(spark: SparkSession, tables_dir: str, block_rows: int | None = None) -> DataFrame:
     """The feature mart as a lazy DataFrame, without publishing it."""
-    return feat.features(_reduced(spark, tables_dir))
+    return feat.features(_reduced(spark, tables_dir, not block_rows), block_rows=_int(block_rows))
 
 
 def filter_series(spark: SparkSession, tables_dir: str, series_ids=config.REPORT_SERIES) -> DataFrame:
