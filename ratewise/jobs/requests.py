@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,13 @@ def _judged(spark, tables_dir):
 
 
 def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.validated(_requests(spark, tables_dir))
+    """Every request row with its resolved mode and bounds; rejected rows are
+    also written apart, with their reason, under a fresh run folder."""
+    run = new_run_dir(spark, "requests")
+    R.validated(_requests(spark, tables_dir)).write.mode("overwrite").parquet(f"{run}/validated")
+    out = spark.read.parquet(f"{run}/validated")
+    out.filter(~F.col("is_valid")).write.mode("overwrite").parquet(f"{run}/rejected")
+    return out
 
 
 def dedupe_series_list(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,7 +48,16 @@ def high_water_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.normalize(_judged(spark, tables_dir))
+    """Long rows of every usable answer; unusable answers go to a quarantine
+    folder with their reason and body instead of being dropped silently."""
+    run = new_run_dir(spark, "normalize")
+    judged = _judged(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        P.quarantine(judged).write.mode("overwrite").parquet(f"{run}/quarantine")
+        P.normalize(judged).write.mode("overwrite").parquet(f"{run}/rows")
+    finally:
+        judged.unpersist()
+    return spark.read.schema("payload_id long, series_id string, observation_date date, value double").parquet(f"{run}/rows")
 
 
 def quarantine_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:

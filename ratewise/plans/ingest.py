@@ -97,11 +97,12 @@ def load_counts(requested_series: DataFrame, stage: DataFrame) -> DataFrame:
 
 @dataclass
 class LoadResult:
-    """What one load did: where the stage and quarantine are, and the years rewritten."""
+    """What one load did: where the stage, quarantine and row counts are, and the years rewritten."""
 
     stage_path: str | None
     quarantine_path: str
     years: list
+    counts_path: str | None = None
 
 
 def load(spark: SparkSession, raw_path: str, requests: DataFrame, payloads: DataFrame, mode: str,
@@ -122,14 +123,21 @@ def load(spark: SparkSession, raw_path: str, requests: DataFrame, payloads: Data
         P.quarantine(judged).write.mode("overwrite").parquet(quarantine_path)
         raw = raw_table.read(spark, raw_path) if raw_table.exists(spark, raw_path) else \
             spark.createDataFrame([], schemas.RAW)
+        valid = R.validate_requests(requests, default_start)
         if mode == "incremental":
-            batch = incremental_batch(requests, judged, raw, run_time, default_start)
+            ranges = R.incremental_ranges(valid, raw, default_start)
         else:
-            batch = backfill_batch(requests, judged, run_time, default_start)
+            ranges = R.backfill_ranges(valid).filter("fetchable")
+        batch = batch_from_ranges(ranges, judged, run_time)
         stage_path = f"{run_dir}/stage"
-        if not write_stage(batch, stage_path):
-            return LoadResult(None, quarantine_path, [])
+        staged = write_stage(batch, stage_path)
+        # Rows processed per requested series (0 when nothing is new) and in total.
+        counts_path = f"{run_dir}/counts"
+        stage = read_stage(spark, stage_path) if staged else spark.createDataFrame([], schemas.RAW)
+        load_counts(ranges, stage).write.mode("overwrite").parquet(counts_path)
     finally:
         judged.unpersist()
+    if not staged:
+        return LoadResult(None, quarantine_path, [], counts_path)
     years = raw_table.upsert(spark, raw_path, read_stage(spark, stage_path))
-    return LoadResult(stage_path, quarantine_path, years)
+    return LoadResult(stage_path, quarantine_path, years, counts_path)

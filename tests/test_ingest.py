@@ -158,3 +158,18 @@ def test_catch_up_matches_sequential_runs(spark, data_root, folder):
     tables_dir = _tables(data_root, folder)
     got = sorted((_norm_row(tuple(r)) for r in loading.catch_up_runs(spark, tables_dir).collect()), key=repr)
     assert got == py_catch_up(spark, tables_dir)
+
+
+def test_load_records_counts_and_quarantine(spark, data_root, tmp_path):
+    from ratewise.plans import ingest
+    from ratewise.sinks import raw_table
+    from ratewise.sources.tables import read_observations, read_table
+    tables_dir = _tables(data_root, "sf0.01")
+    path = str(tmp_path / "raw")
+    raw_table.write_by_year(read_observations(spark, tables_dir), path)
+    result = ingest.load(spark, path, read_table(spark, tables_dir, "load_requests"),
+                         read_table(spark, tables_dir, "rate_payloads"), "incremental", str(tmp_path / "run"))
+    counts = {r["series_id"]: r["n_rows"] for r in spark.read.parquet(result.counts_path).collect()}
+    expected = {r["series_id"]: r["n_rows"] for r in loading.load_counts(spark, tables_dir).collect()}
+    assert counts == expected
+    assert spark.read.parquet(result.quarantine_path).filter("body IS NULL AND reason <> 'http'").count() == 0
