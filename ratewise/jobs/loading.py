@@ -90,22 +90,27 @@ def _stage(spark, tables_dir):
 
 
 def batch_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys of a staged batch carried by rows with different values."""
     return M.batch_key_conflicts(_stage(spark, tables_dir))
 
 
 def merge_matched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows paired with the stored rows of their key: old and new values."""
     return M.matched(_stage(spark, tables_dir), read_observations(spark, tables_dir))
 
 
 def merge_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows whose key is not stored yet (the inserts)."""
     return M.unmatched(_stage(spark, tables_dir), read_observations(spark, tables_dir))
 
 
 def merge_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per staged batch, merged alone: keys updated and inserted, rows kept, conflict."""
     return M.merge_summary(_stage(spark, tables_dir), read_observations(spark, tables_dir))
 
 
 def revision_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series: dates whose stored value staged rows change, and the largest change."""
     return M.revision_summary(_stage(spark, tables_dir), read_observations(spark, tables_dir))
 
 

@@ -75,58 +75,72 @@ def features(spark: SparkSession, tables_dir: str, block_rows: int | None = None
 
 
 def filter_series(spark: SparkSession, tables_dir: str, series_ids=config.REPORT_SERIES) -> DataFrame:
+    """Daily rates of the given series (exact text), repeats kept."""
     daily = staging.daily_rates(staging.staging(read_observations(spark, tables_dir)))
     return staging.select_series(daily, series_ids)
 
 
 def filter_date_range(spark: SparkSession, tables_dir: str, start="2025-01-01", end="2025-12-31") -> DataFrame:
+    """Daily rates with start <= observation_date <= end, repeats kept."""
     daily = staging.daily_rates(staging.staging(read_observations(spark, tables_dir)))
     return staging.select_dates(daily, start, end)
 
 
 def daily_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reduced row's difference from the previous row of its series."""
     return feat.daily_change(_reduced(spark, tables_dir))
 
 
 def pct_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reduced row's simple return on the previous row, NULL after a zero."""
     return feat.pct_change(_reduced(spark, tables_dir))
 
 
 def moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean of each row and up to six preceding rows of its series."""
     return feat.ma(_reduced(spark, tables_dir))
 
 
 def rolling_stddev(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Population standard deviation of each row and up to 13 preceding rows."""
     return feat.rolling_stddev(_reduced(spark, tables_dir))
 
 
 def features_date_filtered(spark: SparkSession, tables_dir: str, start="2024-01-01", end="2024-12-31") -> DataFrame:
+    """Feature rows dated start through end; frames still see earlier history."""
     return reports.date_window(features(spark, tables_dir), start, end)
 
 
 def yearly_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean rolling volatility per calendar year over all series, by year."""
     return reports.yearly_volatility(features(spark, tables_dir))
 
 
 def yearly_volatility_by_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature rows and mean rolling volatility per series and year."""
     return reports.yearly_volatility_by_series(features(spark, tables_dir))
 
 
 def latest_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each series' latest feature row: date, value, last change and return."""
     return reports.latest_rates(features(spark, tables_dir))
 
 
 def report_rates(spark: SparkSession, tables_dir: str, series_ids=config.REPORT_SERIES) -> DataFrame:
+    """One row per date, one column per chosen series holding its value."""
     return reports.rates_wide(features(spark, tables_dir), series_ids)
 
 
 def report_changes(spark: SparkSession, tables_dir: str, series_ids=None, start=None, end=None) -> DataFrame:
+    """Daily change and return per series and day, optionally filtered."""
     return reports.changes(features(spark, tables_dir), series_ids, start, end)
 
 
 def report_trend(spark: SparkSession, tables_dir: str, series_ids=None, start=None, end=None) -> DataFrame:
+    """Value against its seven-row moving average per series and day."""
     return reports.trend(features(spark, tables_dir), series_ids, start, end)
 
 
 def report_volatility(spark: SparkSession, tables_dir: str, series_ids=None, start=None, end=None) -> DataFrame:
+    """Rolling volatility per series and day, optionally filtered."""
     return reports.volatility(features(spark, tables_dir), series_ids, start, end)

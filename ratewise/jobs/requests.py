@@ -31,19 +31,23 @@ def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_series_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct series per run with a usable mode: first position and times named."""
     return R.series_lists(_requests(spark, tables_dir))
 
 
 def backfill_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resolved ranges of valid backfill requests; inverted ranges are kept as not fetchable."""
     return R.backfill_ranges(R.validate_requests(_requests(spark, tables_dir)))
 
 
 def incremental_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Range of each valid incremental request: the day after its stored mark through as_of."""
     valid = R.validate_requests(_requests(spark, tables_dir))
     return R.incremental_ranges(valid, read_observations(spark, tables_dir))
 
 
 def high_water_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest stored date of every catalog series (NULL when it has no rows)."""
     return R.catalog_marks(read_table(spark, tables_dir, "rate_series"), read_observations(spark, tables_dir))
 
 
@@ -72,10 +76,12 @@ def quarantine_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request, its usable answer fetched last and the rows that answer gives."""
     return P.latest_answers(_judged(spark, tables_dir))
 
 
 def skipped_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per usable answer: observation elements, rows kept and elements skipped as blank."""
     return P.skipped(_judged(spark, tables_dir))
 
 
@@ -92,3 +98,25 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count_if(v & F.col("answered")).alias("n_answered"),
                  F.count_if(v & ~F.col("answered")).alias("n_failed"),
                  F.count_if(v & F.col("answered").isNull()).alias("n_unanswered")))
+
+
+def fetch_from_api(spark: SparkSession, tables_dir: str, base_url: str, parallelism: int = 4,
+                   timeout: float = 30.0, transport=None) -> DataFrame:
+    """Fetch every valid request's range from the rates API and land the answers.
+
+    Incremental requests fetch from the day after the stored mark through
+    their as_of, backfill requests their resolved bounds; inverted ranges are
+    skipped.  Answers are written, unparsed, with their status under a fresh
+    run folder and returned read back, ready for ``normalize_payloads``.
+    ``transport`` replaces the HTTP client (for recorded answers).
+    """
+    from ratewise.sources.http import fetch_payloads, http_transport
+
+    valid = R.validate_requests(_requests(spark, tables_dir))
+    ranges = (R.incremental_ranges(valid, read_observations(spark, tables_dir))
+              .select("request_id", "series_id", "start_date", "end_date")
+              .unionByName(R.backfill_ranges(valid).select("request_id", "series_id", "start_date", "end_date")))
+    landed = fetch_payloads(ranges, transport or http_transport(base_url, timeout), parallelism)
+    out = f"{new_run_dir(spark, 'fetch')}/payloads"
+    landed.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

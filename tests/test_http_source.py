@@ -26,3 +26,19 @@ def test_fetch_lands_answers_and_skips_inverted_ranges(spark):
     assert got == {1: (200, False), 2: (None, True)}
     rows = P.normalize(P.judge(landed)).collect()
     assert [(r["series_id"], r["observation_date"], r["value"]) for r in rows] == [("FXAAABBB", dt.date(2024, 1, 2), 1.5)]
+
+
+def test_fetch_job_fetches_every_fetchable_range(spark, data_root):
+    import os
+    from ratewise.jobs import requests as jobs
+    tables_dir = os.path.join(data_root, "sf0.01")
+
+    def transport(series_id, start, end):
+        # A made-up answer with no observations.
+        return 200, '{"observations": []}'
+
+    landed = jobs.fetch_from_api(spark, tables_dir, "http://rates.invalid", transport=transport)
+    n_inc = jobs.incremental_ranges(spark, tables_dir).filter("start_date <= end_date").count()
+    n_bf = jobs.backfill_ranges(spark, tables_dir).filter("fetchable").count()
+    assert landed.count() == n_inc + n_bf
+    assert landed.filter("http_status = 200").count() == n_inc + n_bf
