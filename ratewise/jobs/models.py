@@ -123,7 +123,7 @@ def yearly_volatility_by_series(spark: SparkSession, tables_dir: str) -> DataFra
 
 def latest_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each series' latest feature row: date, value, last change and return."""
-    return reports.latest_rates(features(spark, tables_dir))
+    return reports.latest_rates_from_reduced(_reduced(spark, tables_dir, spread=False))
 
 
 def report_rates(spark: SparkSession, tables_dir: str, series_ids=config.REPORT_SERIES) -> DataFrame:
