@@ -38,28 +38,6 @@ def latest_rates(features: DataFrame) -> DataFrame:
             .select("series_id", "last.observation_date", "last.value", "last.daily_change", "last.pct_change"))
 
 
-def latest_rates_from_reduced(reduced: DataFrame) -> DataFrame:
-    """Each series' latest row with its change and return, without a window.
-
-    Only the last two values of a series matter, so two grouped maxima give
-    them (the second over rows dated before the series' last date, joined to
-    one row per series): no sort of whole histories, and the same formulas,
-    hence the same doubles, as the feature mart.
-    """
-    from ratewise.operators.features import change, simple_return
-
-    last = (reduced.groupBy("series_id").agg(F.max(F.struct("observation_date", "value")).alias("l"))
-            .select("series_id", F.col("l.observation_date").alias("last_date"), F.col("l.value").alias("last_value")))
-    before = (reduced.join(last.select("series_id", "last_date"), "series_id")
-              .filter(F.col("observation_date") < F.col("last_date"))
-              .groupBy("series_id").agg(F.max(F.struct("observation_date", "value"))["value"].alias("prev_value")))
-    both = last.join(before, "series_id", "left")
-    return both.select(
-        "series_id", F.col("last_date").alias("observation_date"), F.col("last_value").alias("value"),
-        change(F.col("last_value"), F.col("prev_value")).alias("daily_change"),
-        simple_return(F.col("last_value"), F.col("prev_value")).alias("pct_change"))
-
-
 def _filtered(features: DataFrame, series_ids: Iterable[str] | None, start, end) -> DataFrame:
     # Filters sit above the window: a date filter must not cut the history the
     # frames see.  Catalyst still pushes the series filter below the window,

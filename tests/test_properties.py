@@ -48,11 +48,3 @@ def test_feature_job_in_blocks(spark, data_root):
     from ratewise.jobs import models
     tables_dir = os.path.join(data_root, "odd")
     assert _rows(models.build_features(spark, tables_dir, block_rows=64)) == _rows(models.features(spark, tables_dir))
-
-
-def test_latest_rates_without_window_equal_feature_rows(spark, data_root):
-    from ratewise.operators import reports
-    for folder in ("sf0.01", "odd"):
-        raw = read_observations(spark, os.path.join(data_root, folder))
-        reduced = staging.latest_per_key(staging.staging(raw))
-        assert _rows(reports.latest_rates_from_reduced(reduced)) == _rows(reports.latest_rates(feat.features(reduced)))
