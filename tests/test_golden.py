@@ -228,3 +228,16 @@ def test_conflict_counts_against_brute_force(spark):
     stage = spark.createDataFrame(rows, schemas.STAGE_BATCHES)
     got = {(r[0], r[1], r[2]): (r[3], r[4]) for r in M.batch_key_conflicts(stage, salt_buckets=4).collect()}
     assert got == expected
+
+
+def test_raw_scan_fails_on_missing_or_retyped_column(spark, tmp_path):
+    from ratewise.sources.tables import read_raw
+    good = _raw(spark, [("FXA", D(2024, 1, 2), 1.0, T0, "a")])
+    good.write.parquet(str(tmp_path / "good"))
+    assert read_raw(spark, str(tmp_path / "good")).columns == list(schemas.RAW.fieldNames())
+    good.drop("source").write.parquet(str(tmp_path / "missing"))
+    with pytest.raises(ValueError, match="missing column source"):
+        read_raw(spark, str(tmp_path / "missing"))
+    good.withColumn("value", F.col("value").cast("string")).write.parquet(str(tmp_path / "retyped"))
+    with pytest.raises(ValueError, match="column value is string"):
+        read_raw(spark, str(tmp_path / "retyped"))
