@@ -1,18 +1,21 @@
 """Keep the feature mart current while raw rows arrive in any order.
 
 Rows are hashed into a fixed number of series buckets.  Each micro-batch
-appends its complete rows to a bucketed history, then rebuilds the features
-of only the buckets that received rows, from their full history, and
-replaces those bucket folders of the mart.  Late and old dates are therefore
-handled exactly, and the mart after the whole stream equals a full rebuild.
-Both writes are keyed by epoch or bucket and overwrite, so a retried
-micro-batch rewrites the same files.
+appends its complete rows to a bucketed history, recomputes the features of
+only the series that received rows, from their full history, and replaces
+the bucket folders holding them: rows of the other series in those buckets
+are carried over unchanged.  Late and old dates are therefore handled
+exactly, and the mart after the whole stream equals a full rebuild.  Both
+writes are keyed by epoch or bucket and overwrite, and a retried micro-batch
+recomputes the same series from the same history, so it rewrites the same
+rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ratewise import schemas
 from ratewise.operators import features as feat
@@ -21,6 +24,7 @@ from ratewise.sinks import raw_table
 from ratewise.sources.stream import read_stream
 from ratewise.streaming import runner
 
+MART_SCHEMA = T.StructType(schemas.FEATURES.fields + [T.StructField("bucket", T.IntegerType())])
 HISTORY_SCHEMA = "series_id string, observation_date date, value double, ingested_at timestamp, bucket int, epoch long"
 
 
@@ -43,9 +47,17 @@ def features_stream(spark: SparkSession, source_path: str, state_dir: str, check
                 return
             (rows.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "epoch").parquet(history))
+            touched = rows.select("bucket", "series_id").distinct()
             full = (spark.read.schema(HISTORY_SCHEMA).parquet(history)
-                    .filter(F.col("bucket").isin(buckets) & (F.col("epoch") <= epoch)))
-            rebuilt = feat.features(staging.latest_per_key(full)).withColumn("bucket", bucket_of(n_buckets))
+                    .filter(F.col("bucket").isin(buckets) & (F.col("epoch") <= epoch))
+                    .join(touched, ["bucket", "series_id"], "left_semi"))
+            rebuilt = (feat.features(staging.latest_per_key(full))
+                       .withColumn("bucket", bucket_of(n_buckets)))
+            if raw_table.exists(spark, mart):
+                kept = (spark.read.schema(MART_SCHEMA).parquet(mart).filter(F.col("bucket").isin(buckets))
+                        .join(touched, ["bucket", "series_id"], "left_anti")
+                        .select(*rebuilt.columns))
+                rebuilt = kept.unionByName(rebuilt)
             (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("bucket").parquet(mart))
         finally:

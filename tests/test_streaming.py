@@ -103,3 +103,22 @@ def test_replay_restart_applies_each_batch_once(spark, data_root, tmp_path):
     applied = spark.read.parquet(f"{run}/log/applied")
     assert applied.count() == applied.select("batch_id").distinct().count()
     assert _rows(raw_table.read(spark, path)) == _rows(loading.replay_stage_batches(spark, tables_dir))
+
+
+def test_features_stream_keeps_untouched_series_of_a_bucket(spark, data_root, tmp_path):
+    import pyarrow.compute as pc
+    tables_dir = _tables(data_root)
+    table = pq.read_table(os.path.join(tables_dir, "rate_observations.parquet"))
+    series = sorted(s for s in set(table.column("series_id").to_pylist()) if s is not None)
+    src = str(tmp_path / "raw")
+    os.makedirs(src)
+    rest = table.filter(pc.invert(pc.is_in(table.column("series_id"), value_set=__import__("pyarrow").array(series))))
+    parts = [table.filter(pc.equal(table.column("series_id"), s)) for s in series] + [rest]
+    # Late rows: the first half of the first series arrives again at the end.
+    parts.append(parts[0].slice(0, parts[0].num_rows // 2))
+    for i, part in enumerate(parts):
+        pq.write_table(part, os.path.join(src, f"part-{i:03d}.parquet"))
+        time.sleep(0.05)
+    state = str(tmp_path / "state")
+    features.features_stream(spark, src, state, str(tmp_path / "ck"), n_buckets=1, max_files_per_trigger=1)
+    assert _rows(features.read_features(spark, state)) == _rows(models.features(spark, tables_dir))
