@@ -15,7 +15,7 @@ statement of what the job returns.
 from importlib import resources
 
 
-def reference_sql(name: str) -> str | None:
+def result_sql(name: str) -> str | None:
     """The plain-SQL statement of job ``name``'s result, if one is shipped."""
     path = resources.files(__name__).joinpath(f"{name}.sql")
     return path.read_text() if path.is_file() else None
