@@ -162,8 +162,12 @@ def features_after_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "replay-features")
     path = _import_raw(spark, tables_dir, run)
     replay.apply_batches(spark, path, _stage(spark, tables_dir), f"{run}/log")
-    reduced = staging.latest_per_key(staging.staging(spread_small(raw_table.read(spark, path), "series_id")))
-    return publish_table(feat.features(reduced), FEATURES_TABLE, f"{run}/features", run)
+    merged = raw_table.read(spark, path)
+    block_rows = feat.auto_block_rows(merged)
+    if not block_rows:
+        merged = spread_small(merged, "series_id")
+    reduced = staging.latest_per_key(staging.staging(merged))
+    return publish_table(feat.features(reduced, block_rows=block_rows), FEATURES_TABLE, f"{run}/features", run)
 
 
 def refresh_end_to_end(spark: SparkSession, tables_dir: str, mode: str = "incremental",

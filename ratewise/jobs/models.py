@@ -65,13 +65,17 @@ def build_features(spark: SparkSession, tables_dir: str, block_rows: int | None
     ``operators.features.features_blocked``); by default a task holds a series.
     """
     run = new_run_dir(spark, "features")
-    mart = feat.features(_reduced(spark, tables_dir, not block_rows), block_rows=_int(block_rows))
-    return publish_table(mart, FEATURES_TABLE, f"{run}/features", run)
+    return publish_table(features(spark, tables_dir, block_rows), FEATURES_TABLE, f"{run}/features", run)
 
 
 def features(spark: SparkSession, tables_dir: str, block_rows: int | None = None) -> DataFrame:
-    """The feature mart as a lazy DataFrame, without publishing it."""
-    return feat.features(_reduced(spark, tables_dir, not block_rows), block_rows=_int(block_rows))
+    """The feature mart as a lazy DataFrame, without publishing it.
+
+    Without ``block_rows``, a large table is probed for very long series and
+    computed in blocks when one is found (``operators.features.auto_block_rows``).
+    """
+    block_rows = _int(block_rows) or feat.auto_block_rows(read_observations(spark, tables_dir))
+    return feat.features(_reduced(spark, tables_dir, not block_rows), block_rows=block_rows)
 
 
 def filter_series(spark: SparkSession, tables_dir: str, series_ids=config.REPORT_SERIES) -> DataFrame:

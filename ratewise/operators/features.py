@@ -82,6 +82,25 @@ def features(reduced: DataFrame, ma_rows: int = config.MA_ROWS, std_rows: int =
                 rolling_std(std_rows).alias("rolling_std_14")))
 
 
+def auto_block_rows(raw: DataFrame, limit: int = config.MAX_SERIES_ROWS_PER_TASK,
+                    min_partitions: int | None = None) -> int | None:
+    """Block size for the feature window, or None when one task per series is fine.
+
+    Only a large input is probed: a scan split into at least ``min_partitions``
+    partitions (default: four per core).  The probe counts rows per series on
+    the series column alone (a partial aggregate, one value per series
+    returned), and asks for blocks of ``limit`` rows when the longest series
+    has more rows than that.  ``raw`` should be a scan, so counting its
+    partitions runs nothing.
+    """
+    spark = raw.sparkSession
+    floor = min_partitions if min_partitions is not None else 4 * spark.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < floor:
+        return None
+    longest = raw.groupBy("series_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    return limit if longest is not None and longest > limit else None
+
+
 def row_index(reduced: DataFrame) -> DataFrame:
     """Add ``idx``, each row's 0-based position in its series by date, without
     a window over a whole series.

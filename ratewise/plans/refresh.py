@@ -27,7 +27,8 @@ def publish_models(spark: SparkSession, raw_path: str, run_dir: str) -> tuple[Da
     register_table(spark, RAW_TABLE, raw_path, schemas.RAW_BY_YEAR, run_dir)
     staged = publish_view(spark, STAGING_VIEW, staging.staging_view_sql(RAW_TABLE), run_dir)
     daily = publish_table(staging.daily_rates(staged), DAILY_TABLE, f"{run_dir}/daily_rates", run_dir)
-    features = publish_table(feat.features(staging.latest_per_key(staged)), FEATURES_TABLE,
+    block_rows = feat.auto_block_rows(spark.table(RAW_TABLE))
+    features = publish_table(feat.features(staging.latest_per_key(staged), block_rows=block_rows), FEATURES_TABLE,
                              f"{run_dir}/features", run_dir)
     return staged, daily, features
 
