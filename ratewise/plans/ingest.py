@@ -111,15 +111,23 @@ def load(spark: SparkSession, raw_path: str, requests: DataFrame, payloads: Data
 
     Quarantines unusable answers (bodies included) apart from the data, stages
     the batch under ``run_dir`` and upserts it; an empty batch writes nothing.
-    Rerunning with the same ``run_dir`` and ``run_time`` gives the same table.
+    Rerunning with the same ``run_dir`` after a stop merges the batch already
+    staged there, so the table ends as one uninterrupted load leaves it.
     """
     if mode not in config.MODES:
         raise ValueError(f"unknown load mode {mode!r}")
+    stage_path = f"{run_dir}/stage"
+    quarantine_path = f"{run_dir}/quarantine"
+    counts_path = f"{run_dir}/counts"
+    if raw_table.exists(spark, f"{stage_path}/_SUCCESS"):
+        # A rerun after a stop: merge the batch staged before the stop.  Ranges
+        # recomputed from a partly merged table would miss rows not merged yet.
+        years = raw_table.upsert(spark, raw_path, read_stage(spark, stage_path))
+        return LoadResult(stage_path, quarantine_path, years, counts_path)
     # Judged answers feed the quarantine, the answer choice and the rows; keep
     # them for the load so the answers are parsed once.
     judged = P.judge(payloads).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        quarantine_path = f"{run_dir}/quarantine"
         P.quarantine(judged).write.mode("overwrite").parquet(quarantine_path)
         raw = raw_table.read(spark, raw_path) if raw_table.exists(spark, raw_path) else \
             spark.createDataFrame([], schemas.RAW)
@@ -129,10 +137,8 @@ def load(spark: SparkSession, raw_path: str, requests: DataFrame, payloads: Data
         else:
             ranges = R.backfill_ranges(valid).filter("fetchable")
         batch = batch_from_ranges(ranges, judged, run_time)
-        stage_path = f"{run_dir}/stage"
         staged = write_stage(batch, stage_path)
         # Rows processed per requested series (0 when nothing is new) and in total.
-        counts_path = f"{run_dir}/counts"
         stage = read_stage(spark, stage_path) if staged else spark.createDataFrame([], schemas.RAW)
         load_counts(ranges, stage).write.mode("overwrite").parquet(counts_path)
     finally:

@@ -173,3 +173,30 @@ def test_load_records_counts_and_quarantine(spark, data_root, tmp_path):
     expected = {r["series_id"]: r["n_rows"] for r in loading.load_counts(spark, tables_dir).collect()}
     assert counts == expected
     assert spark.read.parquet(result.quarantine_path).filter("body IS NULL AND reason <> 'http'").count() == 0
+
+
+def test_rerun_after_a_stop_mid_merge_gives_the_same_table(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+    from ratewise.plans import ingest
+    from ratewise.sinks import raw_table
+    from ratewise.sources.tables import read_observations, read_table
+    tables_dir = _tables(data_root, "sf0.01")
+    requests = read_table(spark, tables_dir, "load_requests")
+    payloads = read_table(spark, tables_dir, "rate_payloads")
+    whole = str(tmp_path / "whole")
+    raw_table.write_by_year(read_observations(spark, tables_dir), whole)
+    done = ingest.load(spark, whole, requests, payloads, "incremental", str(tmp_path / "run1"))
+    assert done.stage_path
+    # A load that stopped after merging only the latest year of its stage.
+    stopped = str(tmp_path / "stopped")
+    raw_table.write_by_year(read_observations(spark, tables_dir), stopped)
+    stage = ingest.read_stage(spark, done.stage_path)
+    last_year = max(raw_table.touched_years(stage))
+    raw_table.upsert(spark, stopped, stage.filter(F.year("observation_date") == last_year))
+    # The rerun finds its stage and merges it whole.
+    ingest.load(spark, stopped, requests, payloads, "incremental", str(tmp_path / "run1"))
+    assert _rows_of(raw_table.read(spark, stopped)) == _rows_of(raw_table.read(spark, whole))
+
+
+def _rows_of(df):
+    return sorted((_norm_row(tuple(r)) for r in df.collect()), key=repr)
