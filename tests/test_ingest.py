@@ -175,7 +175,8 @@ def test_load_records_counts_and_quarantine(spark, data_root, tmp_path):
     assert spark.read.parquet(result.quarantine_path).filter("body IS NULL AND reason <> 'http'").count() == 0
 
 
-def test_rerun_after_a_stop_mid_merge_gives_the_same_table(spark, data_root, tmp_path):
+@pytest.mark.parametrize("mode", ["incremental", "backfill"])
+def test_rerun_after_a_stop_mid_merge_gives_the_same_table(spark, data_root, tmp_path, mode):
     from pyspark.sql import functions as F
     from ratewise.plans import ingest
     from ratewise.sinks import raw_table
@@ -185,7 +186,7 @@ def test_rerun_after_a_stop_mid_merge_gives_the_same_table(spark, data_root, tmp
     payloads = read_table(spark, tables_dir, "rate_payloads")
     whole = str(tmp_path / "whole")
     raw_table.write_by_year(read_observations(spark, tables_dir), whole)
-    done = ingest.load(spark, whole, requests, payloads, "incremental", str(tmp_path / "run1"))
+    done = ingest.load(spark, whole, requests, payloads, mode, str(tmp_path / "run1"))
     assert done.stage_path
     # A load that stopped after merging only the latest year of its stage.
     stopped = str(tmp_path / "stopped")
@@ -193,8 +194,10 @@ def test_rerun_after_a_stop_mid_merge_gives_the_same_table(spark, data_root, tmp
     stage = ingest.read_stage(spark, done.stage_path)
     last_year = max(raw_table.touched_years(stage))
     raw_table.upsert(spark, stopped, stage.filter(F.year("observation_date") == last_year))
+    if len(raw_table.touched_years(stage)) > 1:
+        assert _rows_of(raw_table.read(spark, stopped)) != _rows_of(raw_table.read(spark, whole))
     # The rerun finds its stage and merges it whole.
-    ingest.load(spark, stopped, requests, payloads, "incremental", str(tmp_path / "run1"))
+    ingest.load(spark, stopped, requests, payloads, mode, str(tmp_path / "run1"))
     assert _rows_of(raw_table.read(spark, stopped)) == _rows_of(raw_table.read(spark, whole))
 
 
