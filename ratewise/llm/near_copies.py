@@ -8,6 +8,11 @@ subset less any one shingle.  Segments outnumber the differences that a linked
 pair may have, so the pair meets under at least one key, and in fact under so
 many that a document which meets others under too few keys can be dropped.
 
+First a sample of each set's shingles tells whether any other document can link
+with it at all, which for most it cannot; only the rest are indexed.  A linked
+pair has three quarters of either sample in common, and a document is dropped
+below two fifths: that a link is lost so is less likely than one in 10**8.
+
 The documents left form clusters by the keys they share.  Clusters are cut into
 blocks, and every pair of blocks is verified on whole sets in one task.  Pairs
 are never written out: a block reports how its documents hang together.
@@ -16,12 +21,12 @@ are never written out: a block reports how its documents hang together.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratewise.llm import tables
@@ -31,8 +36,15 @@ from ratewise.llm.words import mix, shingle_sets
 SHINGLE_WORDS = 5
 #: A pair links when 100 * intersection >= PERCENT * union.
 PERCENT = 75
-#: What a key costs that unrelated texts share, in keys, and how many shingles of a text are usually such.
-FALSE_KEY_COST, COMMON_SHINGLES = 60.0, 9
+#: What a key costs that unrelated texts share, in keys; how many shingles of a text are usually such; what a shingle
+#: costs of a set that fills too few segments.
+FALSE_KEY_COST, COMMON_SHINGLES, SHORT_COST = 120.0, 9, 4.0
+#: Segments are planned for this many times the differences of a linked pair; a document can then leave out its commonest keys.
+MARGIN = 1.5
+#: A set's sample has this many shingles or up to twice as many; the percentage of them that others must have too.
+SAMPLE_SHINGLES, SAMPLE_PERCENT = 64, 40
+#: A table of at most this many short rows may be sent to every task.
+BROADCAST_ROWS = 1_000_000
 #: Most documents, and about the most shingles, in a block.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1000, 1_000_000
 SHINGLES_AT_ONCE = 4096
@@ -65,11 +77,11 @@ def allocation(band: int) -> tuple[int, int]:
             full, none, one = 1 - math.exp(-k), math.exp(-2 * k), 2 * k * math.exp(-2 * k)
             held = 2 - 2 * none - one
             spread = plain * full * (1 - full) + deleting * (4 - 4 * none - 3 * one - held**2)
-            short = 0.5 * math.erfc((plain * full + deleting * held - most - 0.5) / math.sqrt(2 * spread + 1e-9))
+            short = 0.5 * math.erfc((plain * full + deleting * held - MARGIN * most - 0.5) / math.sqrt(2 * spread + 1e-9))
             keys = plain * full + deleting * (1 - none + 2 * k - one)
             false = (plain * (math.exp(-k * (1 - common)) - math.exp(-k))
                      + deleting * 2 * k * math.exp(-2 * k * (1 - common)))
-            best = min(best, (keys + short * size + FALSE_KEY_COST * false, plain, deleting))
+            best = min(best, (keys + SHORT_COST * short * size + FALSE_KEY_COST * false, plain, deleting))
     return best[1:]
 
 
@@ -103,6 +115,13 @@ def bands(size: int) -> list[int]:
     return [band, band + 1] if size * 100 >= PERCENT * (2 << band) else [band]
 
 
+def sample_keys(shingles: np.ndarray, band: int) -> tuple[np.ndarray, int]:
+    """The keys of a set's sample in a size band, and how many of them others must have: hashes below the band's limit."""
+    limit = np.uint64(min(2**64 - 1, (SAMPLE_SHINGLES << 64) >> band))
+    sample = shingles[:np.searchsorted(shingles, limit, "right")]
+    return mix(sample * SINGLE_CODE + np.uint64(band)), len(sample) * SAMPLE_PERCENT // 100
+
+
 def set_code(shingles: np.ndarray) -> int:
     """A signed 64-bit number for a set; equal sets have equal numbers."""
     return int(mix(np.add.reduce(mix(shingles ^ SINGLE_CODE), keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
@@ -126,7 +145,7 @@ def document_sets(docs: DataFrame) -> DataFrame:
     return typed(docs).mapInArrow(run, "doc_id long, n_shingles long, node long")
 
 
-def index(docs: DataFrame) -> DataFrame:
+def index(docs: DataFrame, keys_of: Callable[[np.ndarray, int], tuple[np.ndarray, int]]) -> DataFrame:
     """key, node, band and ``least``, the keys that the node must share, for every distinct set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,7 +156,7 @@ def index(docs: DataFrame) -> DataFrame:
                     continue
                 seen.add(node)
                 for band in bands(len(shingles)):
-                    keys, least = band_keys(shingles, band)
+                    keys, least = keys_of(shingles, band)
                     rows.append((keys, node, band, least))
                     held += len(keys)
                 if held > 500_000:
@@ -183,12 +202,34 @@ def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array(keep))
 
 
-def clusters(docs: DataFrame) -> DataFrame:
-    """``node`` and ``component`` of all documents that may link: they share enough keys with others."""
-    met = tables.keep(index(docs).repartition("key").sortWithinPartitions("key", "node")
+def meeting(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Index rows whose key has several nodes, and the nodes (by band) that have enough such rows."""
+    met = tables.keep(rows.repartition("key").sortWithinPartitions("key", "node")
                       .mapInArrow(shared, "key long, node long, band int, least int"), "shared-keys")
-    enough = met.groupBy("node", "band", "least").agg(F.count("*").alias("n")).filter("n >= least").select("node", "band")
-    left = met.join(enough, ["node", "band"]).select("key", "node")
+    return met, met.groupBy("node", "band", "least").agg(F.count("*").alias("n")).filter("n >= least").select("node", "band")
+
+
+def candidates(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """doc_id, node, n_shingles and text of one document for every set that may link with another set."""
+    _, enough = meeting(index(docs, sample_keys))
+    one = tables.keep(sets.join(enough.select("node").distinct(), "node").groupBy("node", "n_shingles")
+                      .agg(F.min("doc_id").alias("doc_id")), "candidates")
+    small = one.count() <= BROADCAST_ROWS
+    return tables.keep(typed(docs).join(F.broadcast(one) if small else one, "doc_id"), "candidate-texts")
+
+
+def clusters(chosen: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of the candidates that share enough keys with others.
+
+    A linked pair shares at least ``least`` keys of either document.  So each
+    may leave out its ``least - 1`` commonest keys: both keep the rarest one
+    that they share, while passages that many documents quote join no clusters.
+    """
+    met, enough = meeting(index(chosen, band_keys))
+    often = met.groupBy("key").agg(F.count("*").alias("often"))
+    commonest = Window.partitionBy("node", "band").orderBy(F.desc("often"), "key")
+    left = tables.keep(met.join(enough, ["node", "band"]).join(often, "key").withColumn("rank", F.row_number().over(commonest))
+                       .filter("rank >= least").select("key", "node"), "kept-keys")
     hubs = left.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).filter("n > 1").drop("n")
     return components(left.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub").alias("b")))
 
@@ -219,15 +260,15 @@ def linked(sets: list[np.ndarray]) -> np.ndarray:
         label = new
 
 
-def verified(docs: DataFrame, sets: DataFrame, grouped: DataFrame) -> DataFrame:
+def verified(chosen: DataFrame, grouped: DataFrame) -> DataFrame:
     """Links ``a`` - ``b`` that connect exactly the nodes which links connect."""
-    one = sets.join(grouped, "node").groupBy("node", "component", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
-    size = one.groupBy("component").agg(F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS),
-                                                   F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    chosen = tables.keep(one.join(size, "component").select("doc_id", "node", "component", "blocks"), "to-verify")
+    size = chosen.select("node", "n_shingles").join(grouped, "node").groupBy("component").agg(
+        F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    places = tables.keep(grouped.join(size, "component"), "places")
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    placed = typed(docs).join(chosen, "doc_id").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    placed = placed.select("node", "text", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    placed = (chosen.select("node", "text").join(places, "node").withColumn("block", block)
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("node", "text", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
 
     def compare(group: pa.Table) -> pa.Table:
         nodes = group["node"].to_numpy()
@@ -246,7 +287,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     Documents with equal sets link and are compared with others only once.
     """
     sets = tables.keep(document_sets(docs), "shingle-sets")
-    parts = components(verified(docs, sets, clusters(docs)))
+    chosen = candidates(docs, sets)
+    parts = components(verified(chosen, clusters(chosen)))
     named = sets.join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
     first = (named.filter("node is not null").groupBy("part").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
              .filter("n > 1").drop("n"))
