@@ -25,7 +25,7 @@ BITS = 512
 PERIOD, KINDS = 1 << 14, 256
 #: Steps between checks for texts whose walk has ended.
 STRIDE = 256
-BLOCK_CHARS = 1 << 23
+BLOCK_CHARS = 1 << 22
 SEED = 5
 
 
