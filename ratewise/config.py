@@ -28,8 +28,4 @@ DEFAULT_RUN_TIME = _dt.datetime(2026, 7, 15, 0, 0, 0, tzinfo=_dt.timezone.utc)
 # Series shown by the rates-over-time dashboard data set by default.
 REPORT_SERIES = ("FXCAJKRA", "FXCAJZEL", "FXCAJVOR")
 
-# Rows of one series a single window task may hold before the feature mart is
-# computed in blocks (about 200 MB of rows of this width).
-MAX_SERIES_ROWS_PER_TASK = 5_000_000
-
 KEY = ("series_id", "observation_date")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewise import config, schemas
 from ratewise.operators import features as feat
 from ratewise.operators import reports, staging
-from ratewise.operators.layout import spread_small
 from ratewise.session import new_run_dir
 from ratewise.sinks.catalog import publish_table, publish_view, register_table
 from ratewise.sources.tables import read_observations, table_path, read_raw
@@ -19,17 +18,8 @@ DAILY_TABLE = "analytics.daily_rates"
 FEATURES_TABLE = "analytics.features"
 
 
-def _int(value):
-    return int(value) if value not in (None, "") else None
-
-
-def _reduced(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
-    # Hashing a few-split scan by series lets the reduction and the feature
-    # window share one exchange; large scans keep the map-side partial step.
-    raw = read_observations(spark, tables_dir)
-    if spread:
-        raw = spread_small(raw, "series_id")
-    return staging.latest_per_key(staging.staging(raw))
+def _reduced(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staging.latest_per_key(staging.staging(read_observations(spark, tables_dir)))
 
 
 def scan_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,24 +48,15 @@ def build_daily_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_table(daily, DAILY_TABLE, f"{run}/daily_rates", run)
 
 
-def build_features(spark: SparkSession, tables_dir: str, block_rows: int | None = None) -> DataFrame:
-    """Rebuild and publish ``analytics.features`` from staging.
-
-    ``block_rows`` bounds the rows one window task holds (see
-    ``operators.features.features_blocked``); by default a task holds a series.
-    """
+def build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild and publish ``analytics.features`` from staging."""
     run = new_run_dir(spark, "features")
-    return publish_table(features(spark, tables_dir, block_rows), FEATURES_TABLE, f"{run}/features", run)
-
+    return publish_table(features(spark, tables_dir), FEATURES_TABLE, f"{run}/features", run)
 
-def features(spark: SparkSession, tables_dir: str, block_rows: int | None = None) -> DataFrame:
-    """The feature mart as a lazy DataFrame, without publishing it.
 
-    Without ``block_rows``, a large table is probed for very long series and
-    computed in blocks when one is found (``operators.features.auto_block_rows``).
-    """
-    block_rows = _int(block_rows) or feat.auto_block_rows(read_observations(spark, tables_dir))
-    return feat.features(_reduced(spark, tables_dir, not block_rows), block_rows=block_rows)
+def features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature mart as a lazy DataFrame, without publishing it."""
+    return feat.features(_reduced(spark, tables_dir))
 
 
 def filter_series(spark: SparkSession, tables_dir: str, series_ids=config.REPORT_SERIES) -> DataFrame:

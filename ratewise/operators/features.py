@@ -61,17 +61,13 @@ def rolling_stddev(reduced: DataFrame, n: int = config.STD_ROWS) -> DataFrame:
     return reduced.select("series_id", "observation_date", "value", rolling_std(n).alias("rolling_std_14"))
 
 
-def features(reduced: DataFrame, ma_rows: int = config.MA_ROWS, std_rows: int = config.STD_ROWS,
-             block_rows: int | None = None) -> DataFrame:
+def features(reduced: DataFrame, ma_rows: int = config.MA_ROWS, std_rows: int = config.STD_ROWS) -> DataFrame:
     """The feature mart over rows already reduced to one per key.
 
     The previous value is computed once and reused by change and return.
     One window task holds one whole series, which after the reduction is at
-    most one row per day; for series too long for one task, pass
-    ``block_rows`` to compute in blocks (:func:`features_blocked`).
+    most one row per day.
     """
-    if block_rows:
-        return features_blocked(reduced, block_rows, ma_rows, std_rows)
     prev = F.col("_prev")
     return (with_previous(reduced)
             .select(
@@ -80,73 +76,3 @@ def features(reduced: DataFrame, ma_rows: int = config.MA_ROWS, std_rows: int =
                 simple_return(F.col("value"), prev).alias("pct_change"),
                 moving_average(ma_rows).alias("ma_7"),
                 rolling_std(std_rows).alias("rolling_std_14")))
-
-
-def auto_block_rows(raw: DataFrame, limit: int = config.MAX_SERIES_ROWS_PER_TASK,
-                    min_partitions: int | None = None) -> int | None:
-    """Block size for the feature window, or None when one task per series is fine.
-
-    Only a large input is probed: a scan split into at least ``min_partitions``
-    partitions (default: four per core).  The probe counts rows per series on
-    the series column alone (a partial aggregate, one value per series
-    returned), and asks for blocks of ``limit`` rows when the longest series
-    has more rows than that.  ``raw`` should be a scan, so counting its
-    partitions runs nothing.
-    """
-    spark = raw.sparkSession
-    floor = min_partitions if min_partitions is not None else 4 * spark.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() < floor:
-        return None
-    longest = raw.groupBy("series_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
-    return limit if longest is not None and longest > limit else None
-
-
-def row_index(reduced: DataFrame) -> DataFrame:
-    """Add ``idx``, each row's 0-based position in its series by date, without
-    a window over a whole series.
-
-    Rows are counted per (series, year), a running sum over those few counts
-    gives each year's first position, and a window per (series, year), never
-    more than one row per day, numbers the rows inside the year.
-    """
-    year = F.year("observation_date").alias("_year")
-    counts = reduced.groupBy("series_id", year).agg(F.count(F.lit(1)).alias("_n"))
-    by_year = Window.partitionBy("series_id").orderBy("_year").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("series_id", "_year", F.coalesce(F.sum("_n").over(by_year), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("series_id", "_year").orderBy("observation_date")
-    return (reduced.withColumn("_year", F.year("observation_date"))
-            .join(offsets, ["series_id", "_year"])
-            .withColumn("idx", F.col("_offset") + F.row_number().over(within) - 1)
-            .drop("_year", "_offset"))
-
-
-def features_blocked(reduced: DataFrame, block_rows: int = 1 << 20, ma_rows: int = config.MA_ROWS,
-                     std_rows: int = config.STD_ROWS) -> DataFrame:
-    """The feature mart computed in blocks of ``block_rows`` rows per series.
-
-    Same rows and values as :func:`features`, but no task ever holds more
-    than ``block_rows`` plus a few rows, however long one series is: each
-    block also receives copies of the rows just before it (as many as the
-    longest frame looks back), computes its windows, and keeps only its own
-    rows.
-    """
-    halo = max(ma_rows, std_rows)
-    if block_rows <= halo:
-        raise ValueError("block_rows must exceed the longest frame")
-    indexed = row_index(reduced).withColumn("_block", F.floor(F.col("idx") / block_rows).cast("long"))
-    spill = (F.col("idx") % block_rows) >= (block_rows - halo + 1)
-    homes = F.when(spill, F.array(F.struct(F.col("_block").alias("b"), F.lit(False).alias("h")),
-                                  F.struct((F.col("_block") + 1).alias("b"), F.lit(True).alias("h"))))\
-        .otherwise(F.array(F.struct(F.col("_block").alias("b"), F.lit(False).alias("h"))))
-    placed = (indexed.withColumn("_home", F.explode(homes))
-              .select("series_id", "observation_date", "value", "idx",
-                      F.col("_home.b").alias("_block"), F.col("_home.h").alias("_halo")))
-    w = Window.partitionBy("series_id", "_block").orderBy("idx")
-    prev = F.lag("value").over(w)
-    out = placed.select(
-        "observation_date", "series_id", "value", "_halo",
-        change(F.col("value"), prev).alias("daily_change"),
-        simple_return(F.col("value"), prev).alias("pct_change"),
-        F.avg("value").over(w.rowsBetween(-(ma_rows - 1), Window.currentRow)).alias("ma_7"),
-        F.stddev_pop("value").over(w.rowsBetween(-(std_rows - 1), Window.currentRow)).alias("rolling_std_14"))
-    return out.filter(~F.col("_halo")).drop("_halo")

@@ -49,20 +49,15 @@ def canonical_value() -> Column:
     return F.when(F.isnan(v), F.lit(float("nan"))).when(v == 0.0, F.lit(0.0)).otherwise(v)
 
 
-def batch_key_conflicts(stage: DataFrame, salt_buckets: int = 64) -> DataFrame:
+def batch_key_conflicts(stage: DataFrame) -> DataFrame:
     """Keys of a batch carried by rows with different values, with row and value counts.
 
-    The distinct-value count is exact and skew-proof: values are first
-    grouped by a salt taken from the (canonical) value itself, so equal
-    values always share a bucket, and per-bucket distinct counts add up.  A
-    key holding millions of values is thus spread over ``salt_buckets``
-    tasks instead of one.
+    Rows are counted per key and value before any shuffle, so a key that is
+    repeated often reaches its task as a few counts.
     """
-    salt = F.pmod(F.xxhash64(canonical_value()), F.lit(salt_buckets)).alias("_salt")
-    per_bucket = (stage.groupBy("batch_id", *KEY, salt)
-                  .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("value").alias("nv")))
-    return (per_bucket.groupBy("batch_id", *KEY)
-            .agg(F.sum("n").alias("n_rows"), F.sum("nv").alias("n_values"))
+    per_value = stage.groupBy("batch_id", *KEY, canonical_value().alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    return (per_value.groupBy("batch_id", *KEY)
+            .agg(F.sum("n").alias("n_rows"), F.count("value").alias("n_values"))
             .filter(F.col("n_values") > 1))
 
 

@@ -17,29 +17,21 @@ JUDGED_COLUMNS = ("payload_id", "request_id", "series_id", "start_date", "end_da
                   "http_status", "reason", "n_elements", "rows", "body")
 
 
-def judge(payloads: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def judge(payloads: DataFrame) -> DataFrame:
     """One row per distinct payload_id with its reason and its kept rows.
 
-    Repeat deliveries are exact copies, so any copy stands for the payload.
-    Parsing costs far more per byte than scanning, so a scan with fewer splits
-    than ``min_partitions`` (default: the cluster's parallelism) is first
-    hashed by payload_id over that many partitions; the repeat removal then
-    needs no second shuffle.  A large scan is parsed where it is read, and
-    only the compact judged rows are shuffled.
+    Repeat deliveries are exact copies, so any copy stands for the payload;
+    they are removed before the answers are parsed.
     """
-    spark = payloads.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if payloads.rdd.getNumPartitions() < want:
-        payloads = payloads.repartition(want, "payload_id")
+    payloads = payloads.dropDuplicates(["payload_id"])
     # Two projections: the facts are computed once, then read by every rule.
     parsed = (payloads.withColumn("_f", answer_facts(F.col("body"), F.col("series_id")))
               .withColumn("_p", judge_answer(F.col("http_status"), F.col("body"), F.col("_f"))))
-    judged = parsed.select(
+    return parsed.select(
         "payload_id", "request_id", "series_id", "start_date", "end_date", "fetched_at", "http_status",
         F.col("_p.reason").alias("reason"), F.col("_p.n_elements").alias("n_elements"),
         F.col("_p.rows").alias("rows"),
         F.when(F.col("_p.reason").isNotNull(), F.col("body")).alias("body"))
-    return judged.dropDuplicates(["payload_id"])
 
 
 def normalized_rows(judged: DataFrame) -> DataFrame:

@@ -53,7 +53,8 @@ def daily_rates(staged: DataFrame) -> DataFrame:
 
 def select_series(df: DataFrame, series_ids: Iterable[str]) -> DataFrame:
     """Rows of the given series (exact text); pushed down as an IN filter."""
-    return df.filter(F.col("series_id").isin(list(series_ids)))
+    ids = [series_ids] if isinstance(series_ids, str) else list(series_ids)
+    return df.filter(F.col("series_id").isin(ids))
 
 
 def select_dates(df: DataFrame, start=None, end=None) -> DataFrame:

@@ -12,7 +12,10 @@ on the session) and reads only those years, pruned by the partition filter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+import uuid
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise import schemas
@@ -23,15 +26,17 @@ def with_year(df: DataFrame) -> DataFrame:
     return df.select(*RAW_COLUMNS, F.year("observation_date").alias("obs_year"))
 
 
+def arranged(df: DataFrame) -> DataFrameWriter:
+    """A writer of raw rows under ``obs_year=YYYY``, each file sorted by series and date."""
+    return (with_year(df)
+            .hint("rebalance", "obs_year")
+            .sortWithinPartitions("obs_year", "series_id", "observation_date")
+            .write.partitionBy("obs_year"))
+
+
 def write_by_year(df: DataFrame, path: str) -> None:
     """Write raw rows under ``path/obs_year=YYYY``, replacing only the years present."""
-    (with_year(df)
-     .hint("rebalance", "obs_year")
-     .sortWithinPartitions("obs_year", "series_id", "observation_date")
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("obs_year")
-     .parquet(path))
+    arranged(df).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -65,20 +70,44 @@ def touched_years(batch: DataFrame) -> list[int]:
     return sorted(stats["years"])
 
 
+def merges(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
+    """Folders of merged years written for the table at ``path``, oldest first, and whether each is in the table."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{path}.merges")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    folders = sorted(f"{path}.merges/{entry.getPath().getName()}" for entry in fs.listStatus(root))
+    return [(f, exists(spark, f"{f}/_COMMITTED")) for f in folders if exists(spark, f"{f}/_SUCCESS")]
+
+
+def commit(spark: SparkSession, merged: str, path: str) -> None:
+    """Replace the table's years by those of a folder of merged years, then mark the folder as done."""
+    write_by_year(read(spark, merged), path)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{merged}/_COMMITTED")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, True).close()
+
+
 def upsert(spark: SparkSession, path: str, batch: DataFrame) -> list[int]:
     """Merge a conflict-free batch (one row per key) into the table at ``path``.
 
     Creates the table when it is missing, writes nothing for an empty batch
     and otherwise rewrites only the touched years.  Returns those years.
-    Replaying the same batch leaves the table unchanged, so a rerun after a
-    stop mid-commit converges to the same table.
+
+    The merged years are first written in full beside the table.  If a run
+    stops while it replaces the table's years, the next upsert replaces them
+    again from there before it merges, so no stored row is lost.
     """
+    for folder, done in merges(spark, path):
+        if not done:
+            commit(spark, folder, path)
     years = touched_years(batch)
     if not years:
         return []
-    if not exists(spark, path):
-        write_by_year(batch, path)
-        return years
-    current = read_by_year(spark, path).filter(F.col("obs_year").isin(years)).select(*RAW_COLUMNS)
-    write_by_year(merge(current, batch), path)
+    if exists(spark, path):
+        current = read_by_year(spark, path).filter(F.col("obs_year").isin(years)).select(*RAW_COLUMNS)
+        batch = merge(current, batch)
+    merged = f"{path}.merges/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    arranged(batch).option("partitionOverwriteMode", "static").parquet(merged)  # leaves _SUCCESS when whole
+    commit(spark, merged, path)
     return years

@@ -226,7 +226,7 @@ def test_conflict_counts_against_brute_force(spark):
         expected[(b, s, d)] = (n + 1, vals | {canon})
     expected = {k: (n, len(v)) for k, (n, v) in expected.items() if len(v) > 1}
     stage = spark.createDataFrame(rows, schemas.STAGE_BATCHES)
-    got = {(r[0], r[1], r[2]): (r[3], r[4]) for r in M.batch_key_conflicts(stage, salt_buckets=4).collect()}
+    got = {(r[0], r[1], r[2]): (r[3], r[4]) for r in M.batch_key_conflicts(stage).collect()}
     assert got == expected
 
 

@@ -33,27 +33,3 @@ def test_one_series_never_affects_another(spark, data_root):
     for sid in series[:3]:
         alone = _features(raw.filter(F.col("series_id") == sid))
         assert _rows(alone) == _rows(whole.filter(F.col("series_id") == sid))
-
-
-def test_blocked_features_equal_plain_features(spark, data_root):
-    for folder in ("sf0.01", "odd"):
-        raw = read_observations(spark, os.path.join(data_root, folder))
-        reduced = staging.latest_per_key(staging.staging(raw))
-        plain = _rows(feat.features(reduced))
-        for block in (15, 16, 40, 1000):
-            assert _rows(feat.features_blocked(reduced, block_rows=block)) == plain, (folder, block)
-
-
-def test_feature_job_in_blocks(spark, data_root):
-    from ratewise.jobs import models
-    tables_dir = os.path.join(data_root, "odd")
-    assert _rows(models.build_features(spark, tables_dir, block_rows=64)) == _rows(models.features(spark, tables_dir))
-
-
-def test_auto_block_rows_probes_only_large_inputs(spark, data_root):
-    raw = read_observations(spark, os.path.join(data_root, "sf0.01"))
-    assert feat.auto_block_rows(raw) is None  # one split: no probe
-    spread = raw.repartition(4)
-    longest = raw.groupBy("series_id").count().agg(F.max("count")).first()[0]
-    assert feat.auto_block_rows(spread, limit=longest - 1, min_partitions=4) == longest - 1
-    assert feat.auto_block_rows(spread, limit=longest, min_partitions=4) is None
