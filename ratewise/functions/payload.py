@@ -18,50 +18,55 @@ from ratewise.functions.parsing import blank, decimal_value, iso_date
 REASONS = ("http", "not_json", "bad_observations", "bad_cell", "bad_date", "bad_value")
 
 
+OBJECT = "map<string,variant>"
+
+
+def documents(body: Column) -> Column:
+    """The JSON values in a body, read once: an array of objects, with NULL for a value of another kind.
+
+    A usable body holds exactly one value.  Text after it, single quotes and
+    names repeated within one object are not accepted; such a body, or one of
+    more than 128 MB, gives NULL.
+    """
+    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", f"array<{OBJECT}>")
+
+
 def element_facts(elems: Column, series_id: Column) -> Column:
     """Facts about every observation element, computed once per element.
 
-    Each step is its own ``transform`` over the previous step's array, so a
-    field such as the parsed element map is computed once and later steps
-    read it as a plain struct field.
+    Each step is its own ``transform`` over the previous step's array, so
+    later steps read a plain struct field instead of computing it again.
     """
-    parsed = F.transform(elems, lambda e, i: F.struct(
-        i.alias("pos"),
-        F.json_object_keys(e).isNotNull().alias("is_obj"),
-        F.from_json(e, "map<string,string>").alias("m")))
-    cells = F.transform(parsed, lambda x: F.struct(
-        x["pos"].alias("pos"), x["is_obj"].alias("is_obj"),
-        x["m"]["d"].alias("d"),
-        F.coalesce(F.map_contains_key(x["m"], series_id), F.lit(False)).alias("has_cell"),
-        x["m"][series_id].alias("cell")))
-    values = F.transform(cells, lambda x: F.struct(
-        x["pos"].alias("pos"), x["is_obj"].alias("is_obj"), x["d"].alias("d"), x["has_cell"].alias("has_cell"),
-        F.coalesce(F.json_object_keys(x["cell"]).isNotNull(), F.lit(False)).alias("cell_obj"),
-        F.from_json(x["cell"], "map<string,string>")["v"].alias("v")))
-    typed = F.transform(values, lambda x: F.struct(
-        x["pos"].alias("pos"), x["is_obj"].alias("is_obj"), x["d"].alias("d"), x["has_cell"].alias("has_cell"),
-        x["cell_obj"].alias("cell_obj"), F.when(x["cell_obj"], x["v"]).alias("v"),
-        iso_date(x["d"]).alias("observation_date"),
-        F.when(x["cell_obj"], decimal_value(x["v"])).alias("value")))
-    return F.transform(typed, lambda x: F.struct(
+    text = lambda value: F.try_variant_get(value, "$", "string")
+    cells = F.transform(elems, lambda m, i: F.struct(
+        i.alias("pos"), m.isNotNull().alias("is_obj"), text(m["d"]).alias("d"),
+        F.coalesce(F.map_contains_key(m, series_id), F.lit(False)).alias("has_cell"),
+        F.try_variant_get(m[series_id], "$", OBJECT).alias("cell")))
+    typed = F.transform(cells, lambda x: F.struct(
+        x["pos"].alias("pos"), x["is_obj"].alias("is_obj"), x["d"].alias("d"),
+        (x["has_cell"] & x["cell"].isNull()).alias("bad_cell"),
+        text(x["cell"]["v"]).alias("v"), iso_date(x["d"]).alias("observation_date")))
+    valued = F.transform(typed, lambda x: F.struct(
+        x["pos"].alias("pos"), x["is_obj"].alias("is_obj"), x["d"].alias("d"), x["bad_cell"].alias("bad_cell"),
+        x["v"].alias("v"), x["observation_date"].alias("observation_date"), decimal_value(x["v"]).alias("value")))
+    return F.transform(valued, lambda x: F.struct(
         x["pos"].alias("pos"),
         x["is_obj"].alias("is_obj"),
-        (x["is_obj"] & x["has_cell"] & ~x["cell_obj"]).alias("bad_cell"),
-        (x["is_obj"] & ~blank(x["d"]) & x["observation_date"].isNull()).alias("bad_date"),
-        (x["is_obj"] & ~blank(x["v"]) & x["value"].isNull()).alias("bad_value"),
-        (x["is_obj"] & ~blank(x["d"]) & ~blank(x["v"])).alias("kept"),
+        x["bad_cell"].alias("bad_cell"),
+        (~blank(x["d"]) & x["observation_date"].isNull()).alias("bad_date"),
+        (~blank(x["v"]) & x["value"].isNull()).alias("bad_value"),
+        (~blank(x["d"]) & ~blank(x["v"])).alias("kept"),
         x["observation_date"].alias("observation_date"),
         x["value"].alias("value")))
 
 
-def answer_facts(body: Column, series_id: Column) -> Column:
-    """First pass over an answer: is it an object, has it observations, element facts."""
-    keys = F.json_object_keys(body)
-    elems = F.from_json(F.get_json_object(body, "$.observations"), "array<string>")
+def answer_facts(docs: Column, series_id: Column) -> Column:
+    """First pass over the :func:`documents` of an answer: is it one object, has it observations, element facts."""
+    doc = F.when(F.size(docs) == 1, F.get(docs, F.lit(0)))
+    elems = F.try_variant_get(doc["observations"], "$", f"array<{OBJECT}>")
     return F.struct(
-        keys.isNotNull().alias("is_object"),
-        F.coalesce(F.array_contains(keys, "observations"), F.lit(False)).alias("has_obs"),
-        F.size(elems).alias("n"),
+        doc.isNotNull().alias("is_object"),
+        F.coalesce(F.map_contains_key(doc, "observations"), F.lit(False)).alias("has_obs"),
         element_facts(elems, series_id).alias("facts"))
 
 
@@ -86,6 +91,6 @@ def judge_answer(http_status: Column, body: Column, facts: Column) -> Column:
     usable = reason.isNull()
     return F.struct(
         reason.alias("reason"),
-        F.when(usable & has_obs, facts["n"]).alias("n_elements"),
+        F.when(usable & has_obs, F.size(elems)).alias("n_elements"),
         F.when(usable, F.coalesce(kept, F.array())).alias("rows"),
     )

@@ -11,21 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.functions.payload import answer_facts, judge_answer
+from ratewise.functions.payload import answer_facts, documents, judge_answer
 
 JUDGED_COLUMNS = ("payload_id", "request_id", "series_id", "start_date", "end_date", "fetched_at",
                   "http_status", "reason", "n_elements", "rows", "body")
 
 
-def judge(payloads: DataFrame) -> DataFrame:
-    """One row per distinct payload_id with its reason and its kept rows.
-
-    Repeat deliveries are exact copies, so any copy stands for the payload;
-    they are removed before the answers are parsed.
-    """
-    payloads = payloads.dropDuplicates(["payload_id"])
-    # Two projections: the facts are computed once, then read by every rule.
-    parsed = (payloads.withColumn("_f", answer_facts(F.col("body"), F.col("series_id")))
+def judge_rows(payloads: DataFrame) -> DataFrame:
+    """Every payload row with its reason and its kept rows."""
+    # One projection per pass: the parsed body and the facts are computed once, then read by every rule.
+    parsed = (payloads.withColumn("_d", documents(F.col("body")))
+              .withColumn("_f", answer_facts(F.col("_d"), F.col("series_id")))
               .withColumn("_p", judge_answer(F.col("http_status"), F.col("body"), F.col("_f"))))
     return parsed.select(
         "payload_id", "request_id", "series_id", "start_date", "end_date", "fetched_at", "http_status",
@@ -34,6 +30,15 @@ def judge(payloads: DataFrame) -> DataFrame:
         F.when(F.col("_p.reason").isNotNull(), F.col("body")).alias("body"))
 
 
+def judge(payloads: DataFrame) -> DataFrame:
+    """One row per distinct payload_id with its reason and its kept rows.
+
+    Repeat deliveries are exact copies, so any copy stands for the payload;
+    they are removed before the answers are parsed.
+    """
+    return judge_rows(payloads.dropDuplicates(["payload_id"]))
+
+
 def normalized_rows(judged: DataFrame) -> DataFrame:
     """One row per kept observation of every usable payload, with its array position."""
     return (judged.filter(F.col("reason").isNull())

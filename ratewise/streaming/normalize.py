@@ -10,24 +10,15 @@ whole stream equals the batch normalization of the whole table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratewise import schemas
-from ratewise.functions.payload import answer_facts, judge_answer
 from ratewise.operators import payloads as P
 from ratewise.sources.stream import read_stream
 from ratewise.streaming import runner
 
 
 def judged_stream(payloads: DataFrame) -> DataFrame:
-    parsed = (payloads.withColumn("_f", answer_facts(F.col("body"), F.col("series_id")))
-              .withColumn("_p", judge_answer(F.col("http_status"), F.col("body"), F.col("_f"))))
-    judged = parsed.select(
-        "payload_id", "request_id", "series_id", "start_date", "end_date", "fetched_at", "http_status",
-        F.col("_p.reason").alias("reason"), F.col("_p.n_elements").alias("n_elements"),
-        F.col("_p.rows").alias("rows"),
-        F.when(F.col("_p.reason").isNotNull(), F.col("body")).alias("body"))
-    return judged.dropDuplicates(["payload_id"])
+    return P.judge_rows(payloads).dropDuplicates(["payload_id"])
 
 
 def normalize_stream(spark: SparkSession, source_path: str, out_dir: str, checkpoint: str,
