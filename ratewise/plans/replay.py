@@ -6,13 +6,18 @@ keys.  Applying the remaining batches one by one is equivalent to one
 set-based merge of each key's row from the last batch holding it, so the
 whole backlog is applied with a single aggregate and a single upsert.
 
-Applied batch ids are appended to a log after the upsert.  A restart skips
-logged batches; a stop between the upsert and the log write re-applies the
-same batches, which leaves the table as it was (the merge is idempotent).
+The log folder remembers between calls which batches were read, and per key
+the place in that order of the batch it was last taken from.  A batch that
+arrives late therefore never replaces the row of a batch loaded after it: any
+split of the batches over several calls ends at the same table.  The batch ids
+are logged last; a stop before that applies the same batches again, which
+leaves the table as it was.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,25 +26,24 @@ from ratewise import schemas
 from ratewise.operators import merge as M
 from ratewise.sinks import raw_table
 
-
-def _read_log(spark: SparkSession, path: str) -> DataFrame | None:
-    if raw_table.exists(spark, path):
-        return spark.read.schema("batch_id bigint, ingested_at timestamp").parquet(path)
-    return None
+WINNERS_SCHEMA = ("series_id string, observation_date date, value double, ingested_at timestamp, source string, "
+                  "batch_id bigint, call bigint")
 
 
 def apply_batches(spark: SparkSession, raw_path: str, stage: DataFrame, log_dir: str) -> list[int]:
-    """Apply every not-yet-applied batch of ``stage`` to the table at ``raw_path``.
+    """Apply every batch of ``stage`` not read before to the table at ``raw_path``.
 
-    Writes ``log_dir/rejected`` (conflicting keys of rejected batches), stages
-    the winning rows in ``log_dir/winners`` and appends accepted batch ids to
-    ``log_dir/applied``.  Returns the years rewritten.  The per-(batch, key)
-    value spread is computed once and kept while it feeds the rejected list,
-    the accepted list and the winners.
+    Appends to ``log_dir/rejected`` the conflicting keys of rejected batches,
+    to ``log_dir/winners`` the rows that go into the table, and to
+    ``log_dir/applied`` and ``log_dir/refused`` the batch ids.  Returns the
+    years rewritten.  The per-(batch, key) value spread is computed once and
+    kept while it feeds the rejected list, the accepted list and the winners.
     """
-    applied_path = f"{log_dir}/applied"
-    done = _read_log(spark, applied_path)
-    pending = stage if done is None else stage.join(done.select("batch_id"), "batch_id", "left_anti")
+    applied_path, refused_path, winners_path = (f"{log_dir}/{part}" for part in ("applied", "refused", "winners"))
+    pending = stage
+    for path in (applied_path, refused_path):
+        if raw_table.exists(spark, path):
+            pending = pending.join(spark.read.schema("batch_id bigint").parquet(path), "batch_id", "left_anti")
     spread = M.key_value_spread(pending).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         bad = spread.filter("conflict").select("batch_id").distinct()
@@ -47,18 +51,24 @@ def apply_batches(spark: SparkSession, raw_path: str, stage: DataFrame, log_dir:
          .write.mode("append").parquet(f"{log_dir}/rejected"))
         accepted = pending.join(bad, "batch_id", "left_anti")
         best = F.max(F.struct("ingested_at", "batch_id", "value", "source")).alias("b")
-        winners = (accepted.groupBy(*M.KEY).agg(best)
-                   .select(*M.KEY, "b.value", "b.ingested_at", "b.source"))
-        winners_path = f"{log_dir}/winners"
-        winners.write.mode("overwrite").parquet(winners_path)
-        batches = (pending.join(bad, "batch_id", "left_anti")
-                   .groupBy("batch_id").agg(F.max("ingested_at").alias("ingested_at")))
-        years = raw_table.upsert(spark, raw_path, spark.read.schema(schemas.RAW).parquet(winners_path))
-        batches.write.mode("append").parquet(applied_path)
+        winners = accepted.groupBy(*M.KEY).agg(best)
+        if raw_table.exists(spark, winners_path):
+            earlier = (spark.read.schema(WINNERS_SCHEMA).parquet(winners_path).groupBy(*M.KEY)
+                       .agg(F.max(F.struct("ingested_at", "batch_id")).alias("last")))
+            newer = F.col("last").isNull() | (F.struct("b.ingested_at", "b.batch_id") >= F.col("last"))
+            winners = winners.join(earlier, M.KEY, "left").filter(newer)
+        call = time.time_ns()
+        (winners.select(*M.KEY, "b.value", "b.ingested_at", "b.source", "b.batch_id")
+         .write.parquet(f"{winners_path}/call={call}"))
+        rows = spark.read.schema(WINNERS_SCHEMA).parquet(winners_path).filter(F.col("call") == call)
+        years = raw_table.upsert(spark, raw_path, rows.select(*M.RAW_COLUMNS))
+        bad.write.mode("append").parquet(refused_path)
+        accepted.select("batch_id").distinct().write.mode("append").parquet(applied_path)
     finally:
         spread.unpersist()
     return years
 
 
 def rejected(spark: SparkSession, log_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{log_dir}/rejected")
+    """The conflicting keys of all rejected batches, each once even if a stopped call listed them before."""
+    return spark.read.parquet(f"{log_dir}/rejected").distinct()
