@@ -27,12 +27,13 @@ def register_table(spark: SparkSession, name: str, path: str, schema=None, locat
 
 
 def publish_table(df: DataFrame, name: str, path: str, location_root: str | None = None) -> DataFrame:
-    """Write ``df`` in full as the external table ``name`` stored at ``path``."""
+    """Write ``df`` in full to the new folder ``path``, then point the external table ``name`` at it.
+
+    When the write fails, the table stays as it was.
+    """
     spark = df.sparkSession
-    namespace = name.split(".")[0]
-    ensure_namespace(spark, namespace, f"{location_root}/{namespace}.db" if location_root else None)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+    df.write.parquet(path)
+    register_table(spark, name, path, df.schema, location_root)
     return spark.table(name)
 
 

@@ -1,9 +1,8 @@
 """The raw observation table stored as Parquet partitioned by observation year.
 
-Rows are rebalanced by year before the write (an adaptive shuffle that splits
-a large year over several tasks and packs small years together, without a
-sampling pass over the input), and each file is sorted by series then date,
-so min/max statistics skip whole row groups for a series filter.
+Rows are dealt to tasks by ranges of year, series and date before the write, so
+the files of a large year hold different series, and each file is sorted: a
+series filter skips whole files and row groups by their min/max statistics.
 
 Upserts rewrite only the year folders the batch touches: the writer runs in
 dynamic partition-overwrite mode (set on the writer, so safety never depends
@@ -27,11 +26,9 @@ def with_year(df: DataFrame) -> DataFrame:
 
 
 def arranged(df: DataFrame) -> DataFrameWriter:
-    """A writer of raw rows under ``obs_year=YYYY``, each file sorted by series and date."""
-    return (with_year(df)
-            .hint("rebalance", "obs_year")
-            .sortWithinPartitions("obs_year", "series_id", "observation_date")
-            .write.partitionBy("obs_year"))
+    """A writer of raw rows under ``obs_year=YYYY``, clustered and sorted by series and date."""
+    order = ("obs_year", "series_id", "observation_date")
+    return with_year(df).repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("obs_year")
 
 
 def write_by_year(df: DataFrame, path: str) -> None:
@@ -108,6 +105,7 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame) -> list[int]:
         current = read_by_year(spark, path).filter(F.col("obs_year").isin(years)).select(*RAW_COLUMNS)
         batch = merge(current, batch)
     merged = f"{path}.merges/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    arranged(batch).option("partitionOverwriteMode", "static").parquet(merged)  # leaves _SUCCESS when whole
+    # Rebalanced only, without the pass that finds ranges: the commit clusters these files.
+    with_year(batch).hint("rebalance", "obs_year").write.partitionBy("obs_year").parquet(merged)  # leaves _SUCCESS when whole
     commit(spark, merged, path)
     return years
