@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewise import config
+from ratewise.jobs import models
 from ratewise.operators import quality, staging
 from ratewise.sources.tables import read_observations, read_table
 
@@ -50,6 +51,9 @@ def series_freshness(spark: SparkSession, tables_dir: str, now=config.DEFAULT_RU
 
 
 def check_report(spark: SparkSession, tables_dir: str, accepted=config.ACCEPTED_SERIES) -> DataFrame:
-    """The eight assertions on staging and the daily rate table, with failures and status."""
-    staged = staging.staging(read_observations(spark, tables_dir))
-    return quality.check_report(staged, staging.daily_rates(staged), accepted)
+    """Publish staging and the daily rate table, then run the eight assertions on them.
+
+    Failed assertions block nothing: both stay published.
+    """
+    staged = models.build_staging(spark, tables_dir)
+    return quality.check_report(staged, models.build_daily_rates(spark, tables_dir), accepted)

@@ -142,10 +142,24 @@ def merge_summary(stage: DataFrame, raw: DataFrame) -> DataFrame:
         "conflicting")
 
 
+def value_range(df: DataFrame, prefix: str) -> DataFrame:
+    """Per key: least and greatest value (NaN greatest), the same without NaN, and whether a NULL occurs."""
+    v = F.col("value")
+    number = F.when(~F.isnan(v), v)
+    return _keyed(df).groupBy(*KEY).agg(
+        F.min(v).alias(f"{prefix}_min"), F.max(v).alias(f"{prefix}_max"), F.min(number).alias(f"{prefix}_low"),
+        F.max(number).alias(f"{prefix}_high"), F.max(v.isNull()).alias(f"{prefix}_null"))
+
+
 def revision_summary(stage: DataFrame, raw: DataFrame) -> DataFrame:
-    """Per series: distinct dates with a changed stored value, largest absolute change."""
-    pairs = matched(stage, raw).filter("changed")
-    comparable = (F.col("old_value").isNotNull() & ~F.isnan("old_value") & ~F.isnan("new_value"))
-    return (pairs.groupBy("series_id")
-            .agg(F.count_distinct("observation_date").alias("n_changed_keys"),
-                 F.max(F.when(comparable, F.abs(F.col("new_value") - F.col("old_value")))).alias("max_abs_change")))
+    """Per series: distinct dates with a changed stored value, largest absolute change.
+
+    Staged and stored rows are reduced to their range of values per key first,
+    so the join has one row per key however often the key was restated.
+    """
+    both = value_range(stage, "new").join(value_range(raw, "old"), KEY)
+    one_value = (F.col("new_min") == F.col("new_max")) & (F.col("old_min") == F.col("old_max")) & (F.col("new_min") == F.col("old_min"))
+    changed = F.col("new_null") | F.col("old_null") | ~F.coalesce(one_value, F.lit(False))
+    most = F.greatest(F.col("new_high") - F.col("old_low"), F.col("old_high") - F.col("new_low"))
+    return (both.filter(changed).groupBy("series_id")
+            .agg(F.count(F.lit(1)).alias("n_changed_keys"), F.max(F.when(most > 0, most)).alias("max_abs_change")))

@@ -69,11 +69,13 @@ def age_seconds(newest: Column, now) -> Column:
     return ((diff - F.pmod(diff, F.lit(MICROS))) / F.lit(MICROS)).cast("long")
 
 
-def freshness_status(age: Column, warn_after: int = config.WARN_AFTER_SECONDS,
+def freshness_status(newest: Column, now, warn_after: int = config.WARN_AFTER_SECONDS,
                      error_after: int = config.ERROR_AFTER_SECONDS) -> Column:
+    """The status of the exact age of ``newest`` at ``now``: half a second above a limit is above it."""
+    age = F.unix_micros(_now(now)) - F.unix_micros(newest)
     return (F.when(age.isNull(), F.lit("error"))
-            .when(age <= warn_after, F.lit("pass"))
-            .when(age <= error_after, F.lit("warn"))
+            .when(age <= warn_after * MICROS, F.lit("pass"))
+            .when(age <= error_after * MICROS, F.lit("warn"))
             .otherwise(F.lit("error")))
 
 
@@ -88,7 +90,7 @@ def freshness(raw: DataFrame, now=config.DEFAULT_RUN_TIME,
     newest = raw.agg(F.max("ingested_at").alias("newest_ingested_at"))
     age = age_seconds(F.col("newest_ingested_at"), now)
     return newest.select("newest_ingested_at", age.alias("age_seconds"),
-                         freshness_status(age, warn_after, error_after).alias("status"))
+                         freshness_status(F.col("newest_ingested_at"), now, warn_after, error_after).alias("status"))
 
 
 def series_freshness(catalog: DataFrame, raw: DataFrame, now=config.DEFAULT_RUN_TIME,
@@ -97,10 +99,9 @@ def series_freshness(catalog: DataFrame, raw: DataFrame, now=config.DEFAULT_RUN_
     """Freshness per catalog series, so one live series cannot hide a stale one."""
     newest = (raw.filter(F.col("series_id").isNotNull())
               .groupBy("series_id").agg(F.max("ingested_at").alias("newest_ingested_at")))
-    age = age_seconds(F.col("newest_ingested_at"), now)
     return (catalog.select("series_id").join(newest, "series_id", "left")
             .select("series_id", "newest_ingested_at",
-                    freshness_status(age, warn_after, error_after).alias("status")))
+                    freshness_status(F.col("newest_ingested_at"), now, warn_after, error_after).alias("status")))
 
 
 def check_report(staged: DataFrame, daily: DataFrame,
