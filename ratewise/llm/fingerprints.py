@@ -20,6 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.llm import tables
+from ratewise.llm.components import components
+
 BITS = 512
 #: Steps after which the random tables repeat, and kinds of characters they tell apart.
 PERIOD, KINDS = 1 << 14, 256
@@ -104,27 +107,82 @@ def likeness(a: str, b: str) -> F.Column:
     return F.greatest(F.lit(0.0), F.cos(apart * (np.pi / BITS)))
 
 
-#: Bands of sampled bits: the bits of a fingerprint are dealt to the steps at random, so any few bytes sample it.
-BANDS, BAND_BYTES = 8, 3
 MIN_LIKENESS = 0.9
+#: The most bits by which alike fingerprints differ.
+MOST_APART = int(np.arccos(MIN_LIKENESS) * BITS / np.pi)
+#: Bands of sampled bits: the bits of a fingerprint are dealt to the steps at random, so any few of them sample it.
+BANDS, BAND_BITS = 8, 24
+#: Most fingerprints in a block; two blocks are compared at once.
+BLOCK_FINGERPRINTS = 2000
+
+
+def banded(marked: DataFrame) -> DataFrame:
+    """node, fingerprint and ``band`` for every band: a number for the band and the bits sampled in it."""
+    places = np.arange(BANDS * BAND_BITS).reshape(BANDS, BAND_BITS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            bits = np.unpackbits(as_bytes(batch.column(1)), axis=1)
+            for k, chosen in enumerate(places):
+                key = bits[:, chosen] @ (1 << np.arange(len(chosen), dtype=np.int64)) + (k << 32)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(key, pa.int64())], ["node", "fingerprint", "band"])
+
+    return marked.select("node", "fingerprint").mapInArrow(run, "node long, fingerprint binary, band long")
+
+
+def as_bytes(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BITS // 8)
+
+
+def linked(marks: np.ndarray) -> np.ndarray:
+    """For each fingerprint the smallest position that it reaches through alike ones."""
+    signs = np.unpackbits(marks, axis=1).astype(np.float32) * 2 - 1
+    link = signs @ signs.T >= BITS - 2 * MOST_APART
+    label = np.arange(len(marks), dtype=np.int32)
+    some = np.flatnonzero(link.sum(axis=1) > 1)
+    link = link[np.ix_(some, some)]
+    near = np.arange(len(some), dtype=np.int32)
+    while len(some):
+        new = np.where(link, near[None, :], np.int32(len(some))).min(axis=1)
+        new = np.minimum(new, new[new])
+        if (new == near).all():
+            break
+        near = new
+    label[some] = some[near]
+    return label
+
+
+def links(rows: DataFrame) -> DataFrame:
+    """Links ``a`` - ``b`` that connect exactly the nodes which alike pairs within the bands connect.
+
+    A band's members are cut into blocks, and every pair of blocks is compared in one task.
+    """
+    full = rows.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_FINGERPRINTS).cast("int").alias("blocks")).filter("blocks > 1")
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    placed = (rows.join(F.broadcast(full), "band", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+              .withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("node", "fingerprint", "band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
 
+    def compare(group: pa.Table) -> pa.Table:
+        nodes = group["node"].to_numpy()
+        label = linked(as_bytes(group["fingerprint"]))
+        moved = np.flatnonzero(label != np.arange(len(label)))
+        return pa.table({"a": pa.array(nodes[moved]), "b": pa.array(nodes[label[moved]])})
 
-def band_keys(column: str) -> F.Column:
-    """The sampled bits of every band of a fingerprint."""
-    return F.array(*(F.substring(F.col(column), F.lit(1 + BAND_BYTES * k), F.lit(BAND_BYTES)) for k in range(BANDS)))
+    return placed.groupBy("band", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def alike(marked: DataFrame) -> DataFrame:
-    """doc_id and alike_id: the smallest other document that shares a band and is at least MIN_LIKENESS alike.
+    """doc_id and alike_id: the smallest document that one reaches through alike ones, itself included.
 
-    ``marked`` has ``doc_id`` and ``fingerprint``; documents without such a
-    partner have no row.  Every member of a band is compared with its smallest
-    member only, so the work follows the number of documents however many are alike.
+    ``marked`` has ``doc_id`` and ``fingerprint``; two documents are alike from
+    MIN_LIKENESS on.  Documents without a partner have no row.  Equal
+    fingerprints are compared with others only once.
     """
-    banded = marked.select("doc_id", F.posexplode(band_keys("fingerprint")).alias("band", "key"))
-    hubs = banded.groupBy("band", "key").agg(F.min("doc_id").alias("alike_id"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    pairs = banded.join(hubs, ["band", "key"]).filter("alike_id < doc_id").select("doc_id", "alike_id").distinct()
-    hub = marked.select(F.col("doc_id").alias("alike_id"), F.col("fingerprint").alias("hub_fingerprint"))
-    return (pairs.join(marked.select("doc_id", "fingerprint"), "doc_id").join(hub, "alike_id")
-            .filter(likeness("fingerprint", "hub_fingerprint") >= MIN_LIKENESS)
-            .groupBy("doc_id").agg(F.min("alike_id").alias("alike_id")))
+    one = tables.keep(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("n")), "distinct-fingerprints")
+    parts = components(links(banded(one)))
+    named = one.join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
+    first = named.groupBy("part").agg(F.min("node").alias("alike_id"), F.sum("n").alias("n")).filter("n > 1").drop("n")
+    return marked.select("doc_id", "fingerprint").join(named.join(first, "part").select("fingerprint", "alike_id"), "fingerprint").select("doc_id", "alike_id")

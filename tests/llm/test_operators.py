@@ -132,3 +132,21 @@ def test_fingerprints_stay_alike_after_an_edit():
     a, same, edited, far, empty = fingerprints.fingerprints([text, text, text[:2000] + other[:1000], other, None])
     apart = lambda x, y: (int.from_bytes(x) ^ int.from_bytes(y)).bit_count()
     assert a == same and apart(a, edited) < apart(a, far) and not any(empty)
+
+
+def flipped(mark, places):
+    """A fingerprint with the bits at some places changed."""
+    number = int.from_bytes(mark)
+    for k in places:
+        number ^= 1 << (fingerprints.BITS - 1 - k)
+    return number.to_bytes(fingerprints.BITS // 8)
+
+
+def test_all_alike_members_of_a_band_are_found(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "BLOCK_FINGERPRINTS", 2)
+    rng = random.Random(4)
+    a = bytes(8) + rng.randbytes(56)
+    unrelated = bytes(8) + rng.randbytes(56)  # shares bands with the others and has the smallest id
+    marks = [unrelated, a, flipped(a, range(100, 140)), flipped(a, range(100, 180)), a, rng.randbytes(64)]
+    made = spark.createDataFrame(list(enumerate(marks)), "doc_id long, fingerprint binary")
+    assert {r.doc_id: r.alike_id for r in fingerprints.alike(made).collect()} == {1: 1, 2: 1, 3: 1, 4: 1}
