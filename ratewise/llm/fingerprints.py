@@ -12,6 +12,7 @@ Alike documents are found by bands of sampled bits and verified on all bits.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -110,15 +111,30 @@ def likeness(a: str, b: str) -> F.Column:
 MIN_LIKENESS = 0.9
 #: The most bits by which alike fingerprints differ.
 MOST_APART = int(np.arccos(MIN_LIKENESS) * BITS / np.pi)
-#: Bands of sampled bits: the bits of a fingerprint are dealt to the steps at random, so any few of them sample it.
-BANDS, BAND_BITS = 8, 24
-#: Most fingerprints in a block; two blocks are compared at once.
-BLOCK_FINGERPRINTS = 2000
+#: The chance that a pair as far apart as alike ones can be shares no band; for closer pairs it is far less.
+MISS = 0.001
+#: About the most fingerprints that share a band's bits, and the most in a block; two blocks are compared at once.
+BAND_FINGERPRINTS, BLOCK_FINGERPRINTS = 1500, 2000
+
+
+def bands(documents: int) -> np.ndarray:
+    """The places of the bits that each band samples, one row a band.
+
+    Bands are as wide as it takes to part unrelated documents into groups of
+    BAND_FINGERPRINTS, and so many that alike ones share one but for MISS.
+    """
+    width = max(0, math.ceil(math.log2(max(1, documents) / BAND_FINGERPRINTS)))
+    if not width:
+        return np.zeros((1, 0), np.int64)
+    share = math.prod((BITS - MOST_APART - k) / (BITS - k) for k in range(width))
+    count, rng = math.ceil(math.log(MISS) / math.log(1 - share)), np.random.default_rng(SEED)
+    each = BITS // width  # bands without a common bit
+    return np.concatenate([rng.permutation(BITS)[:each * width].reshape(each, width) for _ in range(-(-count // each))])[:count]
 
 
 def banded(marked: DataFrame) -> DataFrame:
     """node, fingerprint and ``band`` for every band: a number for the band and the bits sampled in it."""
-    places = np.arange(BANDS * BAND_BITS).reshape(BANDS, BAND_BITS)
+    places = bands(marked.count())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

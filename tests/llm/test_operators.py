@@ -150,3 +150,14 @@ def test_all_alike_members_of_a_band_are_found(spark, monkeypatch):
     marks = [unrelated, a, flipped(a, range(100, 140)), flipped(a, range(100, 180)), a, rng.randbytes(64)]
     made = spark.createDataFrame(list(enumerate(marks)), "doc_id long, fingerprint binary")
     assert {r.doc_id: r.alike_id for r in fingerprints.alike(made).collect()} == {1: 1, 2: 1, 3: 1, 4: 1}
+
+
+def test_pairs_at_the_threshold_are_found(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "BAND_FINGERPRINTS", 30)
+    rng = random.Random(6)
+    ones = [rng.randbytes(64) for _ in range(400)]
+    twos = [flipped(a, rng.sample(range(fingerprints.BITS), 73 + k % 2)) for k, a in enumerate(ones)]  # 73 bits apart are alike, 74 are not
+    made = spark.createDataFrame(list(enumerate(ones + twos)), "doc_id long, fingerprint binary")
+    found = {r.doc_id: r.alike_id for r in fingerprints.alike(made).collect()}
+    exact = {k: k % 400 for k in range(800) if k % 2 == 0}
+    assert found.items() <= exact.items() and len(found) >= 0.99 * len(exact)
