@@ -173,8 +173,9 @@ def find(docs: DataFrame) -> DataFrame:
     """``docs`` with the array columns ``base_spans`` and ``spans`` of kind, start and end, by kind and start.
 
     Places count code points, ends are exclusive.  ``spans`` holds all base
-    spans and the accepted proposals that overlap none of them, nor an
-    accepted proposal of an earlier kind.  A null text has no spans.
+    spans and the accepted proposals that reach beyond them and beyond the
+    accepted proposals of earlier kinds, so a key that holds a card number is
+    still found whole.  A null text has no spans.
     """
     trees, least = model(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -184,12 +185,17 @@ def find(docs: DataFrame) -> DataFrame:
     valued = F.transform(proposed, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
                                                       features(s["hit"], s["before"]).alias("values")))
     plain = lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
-    apart = lambda s, others: ~F.exists(others, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"]))
+    place = lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))
+
+    def reaches_beyond(s: Column, others: Column) -> Column:
+        covered = F.aggregate(F.sort_array(F.transform(others, place)), s["start"],
+                              lambda at, o: F.when(o["start"] <= at, F.greatest(at, o["end"])).otherwise(at))
+        return covered < s["end"]
+
     found = docs.withColumn("base_spans", F.transform(F.concat(*strict_spans(text).values()), plain))
     found = found.withColumn("proposals", F.transform(F.filter(valued, lambda s: tree_columns(trees, s["values"]) >= least), plain))
-    free = F.filter("proposals", lambda s: apart(s, F.col("base_spans"))
-                    & apart(s, F.filter("proposals", lambda o: o["kind"] < s["kind"])))
-    return found.withColumn("spans", F.sort_array(F.concat("base_spans", free))).drop("proposals")
+    added = F.filter("proposals", lambda s: reaches_beyond(s, F.concat("base_spans", F.filter("proposals", lambda o: o["kind"] < s["kind"]))))
+    return found.withColumn("spans", F.sort_array(F.concat("base_spans", added))).drop("proposals")
 
 
 def listed(spans: str) -> Column:

@@ -85,6 +85,12 @@ def test_personal_data_is_found_and_redacted(spark):
     assert hidden[0] is None and hidden[3] == "[CARD], 4111 1111 1111 1112" and hidden[5] == 'token = "[SECRET]"'
 
 
+def test_a_key_that_holds_a_card_number_is_redacted_whole(spark):
+    made = spark.createDataFrame([(0, 'token = "04dbebab4111111111111111ab85687d33eeaaf9"')], "doc_id long, text string")  # made up for the test
+    assert personal_data.find(made).select(personal_data.listed("spans")).first()[0] == "card:17:33,secret:9:49"
+    assert personal_data.redact(made).first().text == 'token = "[SECRET]"'
+
+
 def test_archives_return_what_was_written(spark, tmp_path):
     pages = [(1, "http://a", "same"), (2, None, "same"), (3, "http://b c\r\n", "é" * 200_000), (4, "x", None), (5, "x", "")]
     made = spark.createDataFrame(pages, "page_id long, url string, html string")
