@@ -15,7 +15,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.llm import tables
@@ -44,8 +44,6 @@ subscribe subscription signup login share sharing social related recommended rec
 reply respond widget pagination pager toolbar search form contentinfo complementary alert""".split())
 #: These mark a page's head, but inside an article they hold its headline.
 HEAD_WORDS = {"header", "head", "top", "topbar"}
-#: Best-placed paths kept per host.
-HOST_PATHS = 50
 
 
 class Page:
@@ -152,38 +150,29 @@ class Page:
         total = self.content[""]
         return {p: self.content[p] ** 2 / (total * held) for p, held in self.held.items()} if total else {}
 
-    def text(self, ranked: list[str]) -> str:
-        """The content under the first of the ranked paths that the page has, or else under its own best path."""
-        scores = self.scores()
-        path = next((p for p in ranked if scores.get(p)), None)
-        if path is None:
-            path = max(scores, key=lambda p: (scores[p], len(p)), default="")
+    def text(self, path: str | None) -> str:
+        """The content under a path."""
         return "\n".join(text for text, paths, content in self.blocks if content and path in paths)
 
 
 def path_scores(pages: DataFrame) -> DataFrame:
-    """host, path, total score and pages of every container path."""
+    """host, page, path and score of every container path of every page."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            votes: dict[tuple[str, str], list[float]] = defaultdict(lambda: [0.0, 0])
-            for name, source in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for path, score in Page(source or "").scores().items():
-                    vote = votes[name, path]
-                    vote[0] += score
-                    vote[1] += 1
-            yield pa.RecordBatch.from_pylist([{"host": h, "path": p, "score": s, "pages": n} for (h, p), (s, n) in votes.items()],
-                                             pa.schema([("host", pa.string()), ("path", pa.string()), ("score", pa.float64()), ("pages", pa.int64())]))
+            rows = [(k, path, score) for k, source in enumerate(batch.column(2).to_pylist()) for path, score in Page(source or "").scores().items()]
+            at, paths, scores = (pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.int64(), pa.string(), pa.float64())))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), paths, scores], ["host", "page", "path", "score"])
 
-    votes = pages.select(host("url").alias("host"), F.col("html").cast("string").alias("html")).mapInArrow(run, "host string, path string, score double, pages long")
-    return votes.groupBy("host", "path").agg(F.sum("score").alias("score"), F.sum("pages").alias("pages"))
+    return pages.select("host", "page", "html").mapInArrow(run, "host string, page binary, path string, score double")
 
 
-def host_paths(pages: DataFrame) -> DataFrame:
-    """Each host's container paths, the best placed first: by mean score, a path of few pages counting less."""
-    value = F.col("score") / (F.col("pages") + 1)
-    order = Window.partitionBy("host").orderBy(value.desc(), F.length("path").desc(), "path")
-    best = path_scores(pages).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= HOST_PATHS)
-    return best.groupBy("host").agg(F.transform(F.sort_array(F.collect_list(F.struct("rank", "path"))), lambda x: x["path"]).alias("paths"))
+def best_paths(pages: DataFrame) -> DataFrame:
+    """host, page and the path of the page that is placed best on its host: by mean score, a path of few pages counting less."""
+    scores = tables.keep(path_scores(pages), "path-scores")
+    votes = scores.groupBy("host", "path").agg((F.sum("score") / (F.count("*") + 1)).alias("value"))
+    place = F.struct((-F.col("value")).alias("value"), (-F.length("path")).alias("length"), "path")
+    return (scores.filter("score > 0").select("host", "page", "path").distinct().join(votes, ["host", "path"])
+            .groupBy("host", "page").agg(F.min(place)["path"].alias("path")))
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -192,16 +181,17 @@ def extract(pages: DataFrame) -> DataFrame:
     A null, empty or textless page gives the empty text.  Pages without a host
     vote together.  Repeated rows are extracted alike, each on its own row.
     """
-    ranked = tables.keep(host_paths(pages), "host-paths")
+    typed = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
+                         F.col("html").cast("string").alias("html"), host("url").alias("host"))
+    typed = typed.withColumn("page", F.unhex(F.sha2(F.col("html").cast("binary"), 256)))
+    best = tables.keep(best_paths(typed), "best-paths")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [Page(source or "").text(paths or []) for source, paths in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            texts = [Page(source or "").text(path) for source, path in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    typed = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
-                         F.col("html").cast("string").alias("html"), host("url").alias("host"))
-    return (typed.join(ranked, "host", "left").select("page_id", "url", "html", "paths")
+    return (typed.join(best, ["host", "page"], "left").select("page_id", "url", "html", "path")
             .mapInArrow(run, "page_id long, url string, text string"))
 
 

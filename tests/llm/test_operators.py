@@ -108,6 +108,16 @@ def test_the_host_tells_where_the_article_is(spark):
     assert got[9] == "Short.\nR&D end" and got[10] == "" and got[0].startswith("Long article")
 
 
+def test_the_host_tells_it_for_any_number_of_templates(spark):
+    page = lambda name, text: (f"<body><nav>{'Menu ' * 100}</nav><div class=offer><p>{'Unmarked offer of the day. ' * 3}</div>"
+                               f"<div class='{name}'><p>{text}</div></body>")
+    names = [chr(97 + k // 26) + chr(97 + k % 26) + "x" for k in range(70)]
+    rows = [(k, "http://h.org/", page(name, text)) for k, (name, text) in enumerate(
+        (name, text) for name in names for text in ["Short.", *(f"Long article text {n}. " * 30 for n in range(8))])]
+    got = html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).filter("page_id % 9 = 0").collect()
+    assert [r.text for r in got] == ["Short."] * 70
+
+
 def test_rules_for_addresses(spark):
     urls = ["http://A.example.net/en/1", "http://example.net/de/", "http://org/fr", "http://x.org/fr/2", "http://listed.io/a?b", "http://listed.io/ab", None, "none"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
