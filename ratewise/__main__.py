@@ -11,10 +11,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from ratewise.jobs import checks, loading, models, requests, streams
+from ratewise.jobs import api, checks, history, loading, models, requests, streams
 from ratewise.session import build_session
 
-MODULES = (models, checks, requests, loading, streams)
+MODULES = (models, history, checks, requests, loading, api, streams)
 
 
 def jobs() -> dict:

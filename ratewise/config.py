@@ -22,6 +22,9 @@ ERROR_AFTER_SECONDS = 7 * 24 * 3600
 MA_ROWS = 7
 STD_ROWS = 14
 
+# A return is an outlier beyond this many standard deviations of the returns before it.
+OUTLIER_DEVIATIONS = 5.0
+
 # Fixed clock used by jobs when the caller gives none (a UTC instant).
 DEFAULT_RUN_TIME = _dt.datetime(2026, 7, 15, 0, 0, 0, tzinfo=_dt.timezone.utc)
 

@@ -20,13 +20,17 @@ REASONS = ("http", "not_json", "bad_observations", "bad_cell", "bad_date", "bad_
 
 OBJECT = "map<string,variant>"
 
+# Session setting under which Spark's JSON parser accepts an object that repeats a name.
+REPEATED_NAMES = ("spark.sql.variant.allowDuplicateKeys", "true")
+
 
 def documents(body: Column) -> Column:
     """The JSON values in a body, read once: an array of objects, with NULL for a value of another kind.
 
-    A usable body holds exactly one value.  Text after it, single quotes and
-    names repeated within one object are not accepted; such a body, or one of
-    more than 128 MB, gives NULL.
+    A usable body holds exactly one value.  Text after it and single quotes are
+    not accepted; such a body, or one of more than 128 MB, gives NULL.  Of a
+    name repeated within one object the last value counts, given
+    :data:`REPEATED_NAMES`.
     """
     return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", f"array<{OBJECT}>")
 

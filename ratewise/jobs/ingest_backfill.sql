@@ -86,7 +86,7 @@ marks AS (
     WHERE series_id IS NOT NULL AND observation_date IS NOT NULL GROUP BY series_id),
 ranges AS (
     SELECT request_id, series_id, start_date, end_date FROM validated
-    WHERE reason IS NULL AND mode_resolved = 'backfill' AND start_date <= end_date),
+    WHERE coalesce(reason, 'repeated_series') = 'repeated_series' AND mode_resolved = 'backfill' AND start_date <= end_date),
 batch AS (
     SELECT series_id, observation_date, value,
            TIMESTAMPTZ '2026-07-15 00:00:00+00' AS ingested_at, 'rates_api' AS source FROM (

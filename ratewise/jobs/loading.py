@@ -12,13 +12,14 @@ from ratewise.operators import requests as R
 from ratewise.plans import ingest
 from ratewise.session import new_run_dir
 from ratewise.sinks import raw_table
-from ratewise.sources.tables import read_observations, read_table
+from ratewise.sources.tables import read_observations, read_table, table_path
 
 
-def _import_raw(spark: SparkSession, tables_dir: str, run_dir: str) -> str:
-    """Copy the landed raw table into a year-partitioned table of this run."""
+def raw_of_run(spark: SparkSession, run_dir: str, tables_dir: str) -> str:
+    """A raw table of this run that begins as the landed one; only years that the run changes are written."""
+    read_observations(spark, tables_dir)  # schema check
     path = f"{run_dir}/raw"
-    raw_table.write_by_year(read_observations(spark, tables_dir), path)
+    raw_table.begin(spark, path, table_path(tables_dir, "rate_observations"))
     return path
 
 
@@ -51,7 +52,7 @@ def stage_backfill_batch(spark: SparkSession, tables_dir: str, run_time=config.D
 
 def _ingest_job(spark, tables_dir, mode, run_time):
     run = new_run_dir(spark, f"ingest-{mode}")
-    raw_path = _import_raw(spark, tables_dir, run)
+    raw_path = raw_of_run(spark, run, tables_dir)
     ingest.load(spark, raw_path, read_table(spark, tables_dir, "load_requests"),
                 read_table(spark, tables_dir, "rate_payloads"), mode, f"{run}/load", run_time)
     return raw_table.read(spark, raw_path)
@@ -79,7 +80,8 @@ def load_counts(spark: SparkSession, tables_dir: str, run_time=config.DEFAULT_RU
 def write_raw_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the raw table partitioned by year and clustered by series; read it back."""
     run = new_run_dir(spark, "raw-by-year")
-    path = _import_raw(spark, tables_dir, run)
+    path = f"{run}/raw"
+    raw_table.write_by_year(read_observations(spark, tables_dir), path)
     return raw_table.read_by_year(spark, path)
 
 
@@ -124,7 +126,7 @@ def _upsert_current(spark, tables_dir, path, stage):
 def upsert_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw table after merging the batch loaded last (unchanged if it conflicts)."""
     run = new_run_dir(spark, "upsert")
-    path = _import_raw(spark, tables_dir, run)
+    path = raw_of_run(spark, run, tables_dir)
     _upsert_current(spark, tables_dir, path, _stage(spark, tables_dir))
     return raw_table.read(spark, path)
 
@@ -132,7 +134,7 @@ def upsert_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_idempotent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the batch loaded last twice; the second merge must change nothing."""
     run = new_run_dir(spark, "upsert-twice")
-    path = _import_raw(spark, tables_dir, run)
+    path = raw_of_run(spark, run, tables_dir)
     stage = _stage(spark, tables_dir)
     _upsert_current(spark, tables_dir, path, stage)
     _upsert_current(spark, tables_dir, path, stage)
@@ -144,7 +146,7 @@ def replay_stage_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ratewise.plans import replay
 
     run = new_run_dir(spark, "replay")
-    path = _import_raw(spark, tables_dir, run)
+    path = raw_of_run(spark, run, tables_dir)
     replay.apply_batches(spark, path, _stage(spark, tables_dir), f"{run}/log")
     return raw_table.read(spark, path)
 
@@ -158,21 +160,22 @@ def features_after_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ratewise.sinks.catalog import publish_table
 
     run = new_run_dir(spark, "replay-features")
-    path = _import_raw(spark, tables_dir, run)
+    path = raw_of_run(spark, run, tables_dir)
     replay.apply_batches(spark, path, _stage(spark, tables_dir), f"{run}/log")
     reduced = staging.latest_per_key(staging.staging(raw_table.read(spark, path)))
     return publish_table(feat.features(reduced), FEATURES_TABLE, f"{run}/features", run)
 
 
 def refresh_end_to_end(spark: SparkSession, tables_dir: str, mode: str = "incremental",
-                       run_time=config.DEFAULT_RUN_TIME) -> DataFrame:
-    """Load, rebuild the staging view and both marts, then return the eight checks."""
+                       run_time=config.DEFAULT_RUN_TIME, namespace: str | None = None) -> DataFrame:
+    """Load, rebuild the staging view and both marts (in ``namespace`` if given), then return the eight checks."""
     from ratewise.plans import refresh
 
     run = new_run_dir(spark, f"refresh-{mode}")
-    path = _import_raw(spark, tables_dir, run)
+    path = raw_of_run(spark, run, tables_dir)
     report = refresh.refresh(spark, path, read_table(spark, tables_dir, "load_requests"),
-                             read_table(spark, tables_dir, "rate_payloads"), run, mode, run_time)
+                             read_table(spark, tables_dir, "rate_payloads"), run, mode, run_time,
+                             namespace=namespace)
     out = f"{run}/check_report"
     report.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
@@ -183,7 +186,7 @@ def catch_up_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ratewise.plans import catchup
 
     run = new_run_dir(spark, "catch-up")
-    path = _import_raw(spark, tables_dir, run)
+    path = raw_of_run(spark, run, tables_dir)
     judged = P.judge(read_table(spark, tables_dir, "rate_payloads")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         batch = catchup.catch_up_batch(read_table(spark, tables_dir, "load_requests"), judged,

@@ -98,25 +98,3 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count_if(v & F.col("answered")).alias("n_answered"),
                  F.count_if(v & ~F.col("answered")).alias("n_failed"),
                  F.count_if(v & F.col("answered").isNull()).alias("n_unanswered")))
-
-
-def fetch_from_api(spark: SparkSession, tables_dir: str, base_url: str, parallelism: int = 4,
-                   timeout: float = 30.0, transport=None) -> DataFrame:
-    """Fetch every valid request's range from the rates API and land the answers.
-
-    Incremental requests fetch from the day after the stored mark through
-    their as_of, backfill requests their resolved bounds; inverted ranges are
-    skipped.  Answers are written, unparsed, with their status under a fresh
-    run folder and returned read back, ready for ``normalize_payloads``.
-    ``transport`` replaces the HTTP client (for recorded answers).
-    """
-    from ratewise.sources.http import fetch_payloads, http_transport
-
-    valid = R.validate_requests(_requests(spark, tables_dir))
-    ranges = (R.incremental_ranges(valid, read_observations(spark, tables_dir))
-              .select("request_id", "series_id", "start_date", "end_date")
-              .unionByName(R.backfill_ranges(valid).select("request_id", "series_id", "start_date", "end_date")))
-    landed = fetch_payloads(ranges, transport or http_transport(base_url, timeout), parallelism)
-    out = f"{new_run_dir(spark, 'fetch')}/payloads"
-    landed.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)

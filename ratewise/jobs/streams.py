@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewise import config
-from ratewise.jobs.loading import _import_raw
+from ratewise.jobs.loading import raw_of_run
 from ratewise.session import new_run_dir
 from ratewise.sinks import raw_table
 from ratewise.sources.tables import table_path
@@ -28,7 +28,7 @@ def stream_normalize_payloads(spark: SparkSession, tables_dir: str) -> DataFrame
 def stream_apply_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply staged batches as a stream in load order; ends at the batch replay's table."""
     run = new_run_dir(spark, "stream-apply")
-    path = _import_raw(spark, tables_dir, run)
+    path = raw_of_run(spark, run, tables_dir)
     apply_batches.apply_stream(spark, table_path(tables_dir, "stage_batches"), path, f"{run}/log",
                                f"{run}/checkpoint")
     return raw_table.read(spark, path)

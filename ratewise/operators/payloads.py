@@ -11,14 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.functions.payload import answer_facts, documents, judge_answer
+from ratewise.functions.payload import REPEATED_NAMES, answer_facts, documents, judge_answer
 
 JUDGED_COLUMNS = ("payload_id", "request_id", "series_id", "start_date", "end_date", "fetched_at",
                   "http_status", "reason", "n_elements", "rows", "body")
 
 
 def judge_rows(payloads: DataFrame) -> DataFrame:
-    """Every payload row with its reason and its kept rows."""
+    """Every payload row with its reason and its kept rows.
+
+    Answers may repeat a name within an object.  Spark fixes how it reads those
+    while it analyses the plan, so the setting is switched on here, whatever the
+    caller's session says, and stays on for later plans over these rows.
+    """
+    payloads.sparkSession.conf.set(*REPEATED_NAMES)
     # One projection per pass: the parsed body and the facts are computed once, then read by every rule.
     parsed = (payloads.withColumn("_d", documents(F.col("body")))
               .withColumn("_f", answer_facts(F.col("_d"), F.col("series_id")))
@@ -47,6 +53,21 @@ def normalized_rows(judged: DataFrame) -> DataFrame:
                     F.col("r.observation_date").alias("observation_date"), F.col("r.value").alias("value")))
 
 
+def api_values(judged: DataFrame) -> DataFrame:
+    """The API's value for every series and day that usable answers cover.
+
+    An observation counts only inside its own answer's range.  The answer
+    fetched last wins, then the larger payload_id, then the later element; a
+    grouped max with a map-side partial step.
+    """
+    rows = (judged.filter(F.col("reason").isNull())
+            .select("series_id", "start_date", "end_date", "fetched_at", "payload_id", F.explode("rows").alias("r"))
+            .filter(F.col("r.observation_date").between(F.col("start_date"), F.col("end_date"))))
+    best = F.max(F.struct("fetched_at", "payload_id", "r.pos", "r.value")).alias("b")
+    return (rows.groupBy("series_id", F.col("r.observation_date").alias("observation_date")).agg(best)
+            .select("series_id", "observation_date", F.col("b.value").alias("value")))
+
+
 def normalize(judged: DataFrame) -> DataFrame:
     return normalized_rows(judged).select("payload_id", "series_id", "observation_date", "value")
 

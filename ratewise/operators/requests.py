@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise import config
@@ -85,21 +85,34 @@ def catalog_marks(catalog: DataFrame, raw: DataFrame) -> DataFrame:
     return catalog.select("series_id").join(high_water_marks(raw), "series_id", "left")
 
 
-def backfill_ranges(valid: DataFrame) -> DataFrame:
-    """Ranges of valid backfill requests; inverted ranges are kept as not fetchable."""
-    return (valid.filter(F.col("is_valid") & (F.col("mode_resolved") == "backfill"))
+def loadable() -> Column:
+    """Whether a load takes the answer of a validated request.
+
+    Only an invalid mode or bound keeps a run from loading.  A row that repeats a
+    series of its run is flagged and not fetched again, but an answer it already
+    has is as good as any other and may hold days that the first row's lacks.
+    """
+    return F.col("is_valid") | (F.col("reason") == "repeated_series")
+
+
+def backfill_ranges(valid: DataFrame, take: Column | None = None) -> DataFrame:
+    """Ranges of valid backfill requests (or those that ``take`` admits); inverted ranges are kept as not fetchable."""
+    take = F.col("is_valid") if take is None else take
+    return (valid.filter(take & (F.col("mode_resolved") == "backfill"))
             .select("request_id", "series_id", "start_date", "end_date",
                     (F.col("start_date") <= F.col("end_date")).alias("fetchable")))
 
 
-def incremental_ranges(valid: DataFrame, raw: DataFrame, default_start: _dt.date = config.DEFAULT_START) -> DataFrame:
-    """Range of each valid incremental request: the day after its mark through as_of.
+def incremental_ranges(valid: DataFrame, raw: DataFrame, default_start: _dt.date = config.DEFAULT_START,
+                       take: Column | None = None) -> DataFrame:
+    """Range of each valid incremental request (or those that ``take`` admits): the day after its mark through as_of.
 
     Typed bounds are ignored; a series with no stored rows starts at the
     default start; rows whose start is after their end are kept (nothing to
     fetch).  The marks are one row per series, joined to the requests.
     """
-    req = valid.filter(F.col("is_valid") & (F.col("mode_resolved") == "incremental"))
+    take = F.col("is_valid") if take is None else take
+    req = valid.filter(take & (F.col("mode_resolved") == "incremental"))
     marks = high_water_marks(raw)
     return (req.select("request_id", "series_id", "as_of").join(marks, "series_id", "left")
             .select("request_id", "series_id", "max_date",

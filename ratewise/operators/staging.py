@@ -67,17 +67,22 @@ def select_dates(df: DataFrame, start=None, end=None) -> DataFrame:
     return df.filter(cond)
 
 
-def latest_per_key(staged: DataFrame) -> DataFrame:
-    """Reduce staging to one row per (series_id, observation_date).
+def latest_rows(staged: DataFrame) -> DataFrame:
+    """Reduce staging to one row per (series_id, observation_date), with its load time.
 
     The kept row has the latest ``ingested_at`` (NULL counts as oldest), then
-    the greater value (NaN greatest).  This is a max over a struct, so Spark
-    runs it as a hash aggregate with a map-side partial step: a key repeated
-    millions of times is folded before the shuffle.
+    the greater value (NaN greatest).  This is a max over a struct with a
+    map-side partial step: a key repeated millions of times is folded before
+    the shuffle.
     """
     best = F.max(F.struct("ingested_at", "value")).alias("best")
     return (staged.groupBy("series_id", "observation_date").agg(best)
-            .select("series_id", "observation_date", F.col("best.value").alias("value")))
+            .select("series_id", "observation_date", F.col("best.value").alias("value"), "best.ingested_at"))
+
+
+def latest_per_key(staged: DataFrame) -> DataFrame:
+    """The series, date and value of :func:`latest_rows`."""
+    return latest_rows(staged).drop("ingested_at")
 
 
 def staging_view_sql(raw_table: str) -> str:

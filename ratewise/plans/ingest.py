@@ -14,6 +14,7 @@ the larger payload_id, then the later element of the answer.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -56,13 +57,13 @@ def batch_from_ranges(ranges: DataFrame, judged: DataFrame, run_time=config.DEFA
 
 def incremental_batch(requests: DataFrame, judged: DataFrame, raw: DataFrame,
                       run_time=config.DEFAULT_RUN_TIME, default_start=config.DEFAULT_START) -> DataFrame:
-    ranges = R.incremental_ranges(R.validate_requests(requests, default_start), raw, default_start)
-    return batch_from_ranges(ranges, judged, run_time)
+    valid = R.validate_requests(requests, default_start)
+    return batch_from_ranges(R.incremental_ranges(valid, raw, default_start, R.loadable()), judged, run_time)
 
 
 def backfill_batch(requests: DataFrame, judged: DataFrame, run_time=config.DEFAULT_RUN_TIME,
                    default_start=config.DEFAULT_START) -> DataFrame:
-    ranges = R.backfill_ranges(R.validate_requests(requests, default_start)).filter("fetchable")
+    ranges = R.backfill_ranges(R.validate_requests(requests, default_start), R.loadable()).filter("fetchable")
     return batch_from_ranges(ranges, judged, run_time)
 
 
@@ -105,45 +106,48 @@ class LoadResult:
     counts_path: str | None = None
 
 
-def load(spark: SparkSession, raw_path: str, requests: DataFrame, payloads: DataFrame, mode: str,
-         run_dir: str, run_time=config.DEFAULT_RUN_TIME, default_start=config.DEFAULT_START) -> LoadResult:
-    """Run one load into the partitioned raw table at ``raw_path``.
+def load_answers(spark: SparkSession, raw_path: str, answers: DataFrame, to_batch: Callable[[DataFrame], DataFrame],
+                 requested: DataFrame, run_dir: str) -> LoadResult:
+    """Load landed answers into the raw table at ``raw_path``.
 
     Quarantines unusable answers (bodies included) apart from the data, stages
-    the batch under ``run_dir`` and upserts it; an empty batch writes nothing.
-    Rerunning with the same ``run_dir`` after a stop merges the batch already
-    staged there, so the table ends as one uninterrupted load leaves it.
+    under ``run_dir`` the batch that ``to_batch`` makes of the judged answers,
+    counts its rows for every series of ``requested`` and upserts it; an empty
+    batch writes nothing.  Rerunning with the same ``run_dir`` after a stop merges
+    the batch already staged there, so the table ends as one uninterrupted load
+    leaves it.
     """
-    if mode not in config.MODES:
-        raise ValueError(f"unknown load mode {mode!r}")
     stage_path = f"{run_dir}/stage"
     quarantine_path = f"{run_dir}/quarantine"
     counts_path = f"{run_dir}/counts"
-    if raw_table.exists(spark, f"{stage_path}/_SUCCESS"):
-        # A rerun after a stop: merge the batch staged before the stop.  Ranges
-        # recomputed from a partly merged table would miss rows not merged yet.
-        years = raw_table.upsert(spark, raw_path, read_stage(spark, stage_path))
-        return LoadResult(stage_path, quarantine_path, years, counts_path)
-    # Judged answers feed the quarantine, the answer choice and the rows; keep
-    # them for the load so the answers are parsed once.
-    judged = P.judge(payloads).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        P.quarantine(judged).write.mode("overwrite").parquet(quarantine_path)
-        raw = raw_table.read(spark, raw_path) if raw_table.exists(spark, raw_path) else \
-            spark.createDataFrame([], schemas.RAW)
-        valid = R.validate_requests(requests, default_start)
-        if mode == "incremental":
-            ranges = R.incremental_ranges(valid, raw, default_start)
-        else:
-            ranges = R.backfill_ranges(valid).filter("fetchable")
-        batch = batch_from_ranges(ranges, judged, run_time)
-        staged = write_stage(batch, stage_path)
-        # Rows processed per requested series (0 when nothing is new) and in total.
+    staged = raw_table.exists(spark, f"{stage_path}/_SUCCESS")
+    if not staged:
+        # Judged answers feed the quarantine and the batch; keep them for the load so the answers are parsed once.
+        judged = P.judge(answers).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            P.quarantine(judged).write.mode("overwrite").parquet(quarantine_path)
+            staged = write_stage(to_batch(judged), stage_path)
+        finally:
+            judged.unpersist()
+    if not raw_table.exists(spark, f"{counts_path}/_SUCCESS"):
+        # Before the merge: the requested series may depend on what the table holds.
         stage = read_stage(spark, stage_path) if staged else spark.createDataFrame([], schemas.RAW)
-        load_counts(ranges, stage).write.mode("overwrite").parquet(counts_path)
-    finally:
-        judged.unpersist()
+        load_counts(requested, stage).write.mode("overwrite").parquet(counts_path)
     if not staged:
         return LoadResult(None, quarantine_path, [], counts_path)
     years = raw_table.upsert(spark, raw_path, read_stage(spark, stage_path))
     return LoadResult(stage_path, quarantine_path, years, counts_path)
+
+
+def load(spark: SparkSession, raw_path: str, requests: DataFrame, payloads: DataFrame, mode: str,
+         run_dir: str, run_time=config.DEFAULT_RUN_TIME, default_start=config.DEFAULT_START) -> LoadResult:
+    """Load the answers to all requests of one mode, as :func:`load_answers` does."""
+    if mode not in config.MODES:
+        raise ValueError(f"unknown load mode {mode!r}")
+    valid = R.validate_requests(requests, default_start)
+    if mode == "incremental":
+        ranges = R.incremental_ranges(valid, raw_table.read(spark, raw_path), default_start, R.loadable())
+    else:
+        ranges = R.backfill_ranges(valid, R.loadable()).filter("fetchable")
+    return load_answers(spark, raw_path, payloads, lambda judged: batch_from_ranges(ranges, judged, run_time),
+                        ranges, run_dir)

@@ -58,6 +58,16 @@ STAGE_BATCHES = T.StructType([
     T.StructField("source", T.StringType()),
 ])
 
+API_ANSWERS = T.StructType([
+    T.StructField("answer_id", T.LongType()),
+    T.StructField("series_id", T.StringType()),
+    T.StructField("start_date", T.DateType()),
+    T.StructField("end_date", T.DateType()),
+    T.StructField("recorded_at", T.TimestampType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
+
 DAILY_RATES = T.StructType([
     T.StructField("observation_date", T.DateType()),
     T.StructField("series_id", T.StringType()),
@@ -77,4 +87,5 @@ TABLES = {
     "load_requests": REQUESTS,
     "rate_payloads": PAYLOADS,
     "stage_batches": STAGE_BATCHES,
+    "api_answers": API_ANSWERS,
 }

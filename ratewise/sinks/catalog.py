@@ -12,17 +12,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
+    """Create the namespace (written as in SQL, in backticks if need be) unless it is there."""
     if location:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}'")
     else:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+
+
+def _make_room(spark: SparkSession, name: str, kind: str) -> None:
+    """Drop a catalog entry of another kind, or an external table, that ``name`` has now.
+
+    Neither owns files.  A managed table does, and is never dropped.
+    """
+    if not spark.catalog.tableExists(name):
+        return
+    found = spark.catalog.getTable(name).tableType
+    if found == "MANAGED":
+        raise ValueError(f"{name} is a managed table; publishing would delete its files")
+    if found == "VIEW" and kind != "VIEW":
+        spark.sql(f"DROP VIEW {name}")
+    elif found != "VIEW":
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _ensure_namespace_of(spark: SparkSession, name: str, location_root: str | None) -> None:
+    namespace = name.rpartition(".")[0]
+    ensure_namespace(spark, namespace, f"{location_root}/{namespace.strip('`')}.db" if location_root else None)
 
 
 def register_table(spark: SparkSession, name: str, path: str, schema=None, location_root: str | None = None) -> None:
     """Point the catalog table ``namespace.table`` at existing Parquet files."""
-    namespace = name.split(".")[0]
-    ensure_namespace(spark, namespace, f"{location_root}/{namespace}.db" if location_root else None)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    _ensure_namespace_of(spark, name, location_root)
+    _make_room(spark, name, "TABLE")
     spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
 
@@ -39,7 +60,7 @@ def publish_table(df: DataFrame, name: str, path: str, location_root: str | None
 
 def publish_view(spark: SparkSession, name: str, select_sql: str, location_root: str | None = None) -> DataFrame:
     """Create or replace the persistent view ``name`` defined by ``select_sql``."""
-    namespace = name.split(".")[0]
-    ensure_namespace(spark, namespace, f"{location_root}/{namespace}.db" if location_root else None)
+    _ensure_namespace_of(spark, name, location_root)
+    _make_room(spark, name, "VIEW")
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select_sql}")
     return spark.table(name)

@@ -30,6 +30,7 @@ def test_fetch_lands_answers_and_skips_inverted_ranges(spark):
 
 def test_fetch_job_fetches_every_fetchable_range(spark, data_root):
     import os
+    from ratewise.jobs import api
     from ratewise.jobs import requests as jobs
     tables_dir = os.path.join(data_root, "sf0.01")
 
@@ -37,7 +38,7 @@ def test_fetch_job_fetches_every_fetchable_range(spark, data_root):
         # A made-up answer with no observations.
         return 200, '{"observations": []}'
 
-    landed = jobs.fetch_from_api(spark, tables_dir, "http://rates.invalid", transport=transport)
+    landed = api.fetch_from_api(spark, tables_dir, transport=transport)
     n_inc = jobs.incremental_ranges(spark, tables_dir).filter("start_date <= end_date").count()
     n_bf = jobs.backfill_ranges(spark, tables_dir).filter("fetchable").count()
     assert landed.count() == n_inc + n_bf
