@@ -12,6 +12,7 @@ within its row: no shuffle, no Python.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 from pyspark.ml.classification import GBTClassifier
@@ -43,27 +44,47 @@ COUNTER_CUES = r"(?i)(?:commit|checksum|sha|md5|version|isbn|issn|doi|order|page
 FEATURES = 8
 #: Rows made for training, and the precision that the threshold must reach on the third of them held out.
 TRAINING_ROWS, MIN_PRECISION = 3000, 0.99
+#: Matches whose places are added up together.
+BLOCK = 256
 SPAN = "array<struct<kind:int,start:int,end:int,hit:string,before:string>>"
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often it occurs there."""
+    return F.transform(F.array(value), use)[0]
+
+
 def matches(text: Column, pattern: str, kind: int, wanted: Column) -> Column:
     """All matches of a pattern with their places (code points, end exclusive) and the text before them.
 
-    The text is only searched where ``wanted`` holds.
+    The text is only searched where ``wanted`` holds.  Places are running sums
+    over the matches, added up within blocks first: an array grows by copying, so
+    one pass over all matches of a text would take the square of their number.
     """
     hits, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    begin = F.struct(F.lit(0).alias("at"), F.lit(None).cast(SPAN).alias("found"))
+    none = F.array().cast(SPAN)
 
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["hit"])
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair["hit"].alias("hit"),
                         F.right(pair["gap"], F.lit(CONTEXT_CHARS)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(F.coalesce(state["found"], F.array().cast(SPAN)), F.array(span)).alias("found"))
+        return F.struct(end.alias("at"), F.array_append(state["found"], span).alias("found"))
+
+    def shifted(block: Column, by: Column) -> Column:
+        return F.transform(block["found"], lambda s: F.struct(
+            s["kind"].alias("kind"), (s["start"] + by).alias("start"), (s["end"] + by).alias("end"), s["hit"].alias("hit"), s["before"].alias("before")))
+
+    def placed(pairs: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(pairs), F.lit(BLOCK))
+        blocks = F.transform(firsts, lambda k: F.aggregate(
+            F.slice(pairs, k, F.lit(BLOCK)), F.struct(F.lit(0).alias("at"), none.alias("found")), step))
+        ends = lambda done: F.aggregate(done, F.array(F.lit(0)), lambda at, block: F.array_append(at, F.element_at(at, -1) + block["at"]))
+        return bound(blocks, lambda done: F.flatten(F.zip_with(
+            done, F.slice(ends(done), F.lit(1), F.size(done)), shifted)))
 
     pairs = F.zip_with(hits, F.slice(gaps, F.lit(1), F.size(hits)), lambda h, g: F.struct(h.alias("hit"), g.alias("gap")))
-    none = F.array().cast(SPAN)
-    return F.when(wanted, F.coalesce(F.aggregate(pairs, begin, step, lambda s: s["found"]), none)).otherwise(none)
+    return F.when(wanted, bound(pairs, lambda p: F.when(F.size(p) > 0, placed(p)).otherwise(none))).otherwise(none)
 
 
 def digits(hit: Column) -> Column:
@@ -170,14 +191,16 @@ def model(spark: SparkSession) -> tuple[str, float]:
 
 
 def find(docs: DataFrame) -> DataFrame:
-    """``docs`` with the array columns ``base_spans`` and ``spans`` of kind, start and end, by kind and start.
+    """``row``, ``text``, and the arrays ``base_spans`` and ``spans`` of kind, start and end, by kind and start.
 
-    Places count code points, ends are exclusive.  ``spans`` holds all base
+    ``row`` holds all columns of ``docs``, so none of them can clash with the
+    others.  Places count code points, ends are exclusive.  ``spans`` holds all base
     spans and the accepted proposals that reach beyond them and beyond the
     accepted proposals of earlier kinds, so a key that holds a card number is
     still found whole.  A null text has no spans.
     """
     trees, least = model(docs.sparkSession)
+    docs = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), docs["text"])
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     needs = {"phone": text.rlike("[0-9]{3}[ .-][0-9]{4}"), "email": text.rlike(r"[\[(] ?at ?[\])]"),
              "secret": text.rlike("[A-Za-z0-9+/_-]{16}"), "identity": text.rlike("-[0-9]{2}-")}
@@ -222,8 +245,8 @@ def redact(docs: DataFrame) -> DataFrame:
     parts = F.transform(whole, lambda s, k: F.concat(F.substring(text, ends[k] + 1, s["start"] - ends[k]), names[s["kind"]]))
     rest = F.substring(text, F.element_at(ends, -1) + 1, F.length(text))
     merged = found.withColumn("merged", F.aggregate(by_place, none, merge))
-    return (merged.withColumn("text", F.when(F.size("merged") > 0, F.concat(F.array_join(parts, ""), rest)).otherwise(text))
-            .drop("merged", "spans", "base_spans"))
+    redacted = F.when(F.size("merged") > 0, F.concat(F.array_join(parts, ""), rest)).otherwise(text)
+    return merged.select(*(redacted.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns))
 
 
 def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,4 +254,4 @@ def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = find(tables.load(spark, tables_dir, "documents").select("doc_id", "text"))
     of_kind = lambda k: lambda s: s["kind"] == k
     counts = [F.size(F.filter("base_spans", of_kind(k))).cast("long").alias(f"n_{kind}") for k, kind in enumerate(PATTERNS)]
-    return found.select("doc_id", *counts, F.sha2(listed("base_spans").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+    return found.select("row.doc_id", *counts, F.sha2(listed("base_spans").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))

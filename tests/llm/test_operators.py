@@ -79,7 +79,7 @@ def test_personal_data_is_found_and_redacted(spark):
     rows = [(0, None), (1, ""), (2, "a@b.c@d.e é 1.2.3.4.5.6.7.8 300.1.1.1"), (3, "4111 1111 1111 1111, 4111 1111 1111 1112"),
             (4, "+1 (017) 555-7713 call (555) 123-4567"), (5, 'token = "04dbebab91ab85687d33eeaaf9ac699e1188f962"')]
     made = spark.createDataFrame(rows, "doc_id long, text string")
-    found = {r.doc_id: r.s for r in personal_data.find(made).select("doc_id", personal_data.listed("spans").alias("s")).collect()}
+    found = {r.doc_id: r.s for r in personal_data.find(made).select("row.doc_id", personal_data.listed("spans").alias("s")).collect()}
     assert found == {0: "", 1: "", 2: "email:0:5,ip:12:19,ip:20:27", 3: "card:0:19", 4: "phone:0:17,phone:23:37", 5: "secret:9:49"}
     hidden = {r.doc_id: r.text for r in personal_data.redact(made).collect()}
     assert hidden[0] is None and hidden[3] == "[CARD], 4111 1111 1111 1112" and hidden[5] == 'token = "[SECRET]"'
@@ -91,6 +91,17 @@ def test_a_key_that_holds_a_card_number_is_redacted_whole(spark):
     assert personal_data.redact(made).first().text == 'token = "[SECRET]"'
 
 
+def test_places_of_many_matches_and_columns_of_any_name(spark):
+    text = "é, " + ", ".join(f"{k} a{k}@b.org {k % 300}.1.2.3" for k in range(1000))
+    made = spark.createDataFrame([(0, text, "x", "y", "z")], "doc_id long, text string, spans string, merged string, row string")
+    listed = personal_data.find(made).select(personal_data.listed("base_spans")).first()[0].split(",")
+    want = [f"email:{m.start()}:{m.end()}" for m in re.finditer(r"[a-z0-9]+@b\.org", text)]
+    want += [f"ip:{m.start()}:{m.end()}" for m in re.finditer(r"([0-9]+)\.1\.2\.3", text) if int(m[1]) < 256]
+    assert sorted(listed) == sorted(want)
+    hidden = personal_data.redact(made)
+    assert hidden.columns == made.columns and hidden.first()[2:] == ("x", "y", "z") and "[EMAIL]" in hidden.first().text
+
+
 def test_archives_return_what_was_written(spark, tmp_path):
     pages = [(1, "http://a", "same"), (2, None, "same"), (3, "http://b c\r\n", "é" * 200_000), (4, "x", None), (5, "x", "")]
     made = spark.createDataFrame(pages, "page_id long, url string, html string")
