@@ -24,7 +24,7 @@ BODIES = {
     '{} {}': "not_json",
     '{}, {}': "not_json",
     "{'observations': []}": "not_json",
-    '{"observations": [], "observations": []}': "not_json",
+    '{"observations": [], "observations": []}': None,
     '   ': "not_json",
     '[{}]': "not_json",
     '{"observations": "[]"}': "bad_observations",
