@@ -73,3 +73,20 @@ def volatility(features: DataFrame, series_ids=None, start=None, end=None) -> Da
 def date_window(features: DataFrame, start, end) -> DataFrame:
     """Feature rows for one date range; frames still see all earlier history."""
     return select_dates(features, start, end)
+
+
+def period_rates(reduced: DataFrame) -> DataFrame:
+    """Per series and month, quarter and year: days with a rate, mean, closing, highest and lowest value.
+
+    Only finite values above 0 are rates.  The rows are folded to months once;
+    quarters and years are made of months.
+    """
+    usable = reduced.filter((F.col("value") > 0) & (F.col("value") < float("inf")))
+    months = usable.groupBy("series_id", F.trunc("observation_date", "month").alias("month")).agg(
+        F.count("*").alias("n_days"), F.sum("value").alias("total"), F.max(F.struct("observation_date", "value")).alias("last"),
+        F.max("value").alias("high"), F.min("value").alias("low"))
+    starts = F.array(*(F.struct(F.lit(p).alias("period"), F.trunc("month", p).cast("date").alias("period_start"))
+                       for p in ("month", "quarter", "year")))
+    return (months.withColumn("p", F.explode(starts)).groupBy("series_id", "p.period", "p.period_start")
+            .agg(F.sum("n_days").alias("n_days"), (F.sum("total") / F.sum("n_days")).alias("avg_value"),
+                 F.max("last")["value"].alias("close_value"), F.max("high").alias("high_value"), F.min("low").alias("low_value")))
