@@ -83,7 +83,7 @@ def test_apply_stream_batches_in_load_order(spark, data_root, tmp_path):
         pq.write_table(table.take(chunk), os.path.join(src, f"part-{i:03d}.parquet"))
         time.sleep(0.05)
     run = str(tmp_path / "run")
-    path = loading._import_raw(spark, tables_dir, run)
+    path = loading.raw_of_run(spark, run, tables_dir)
     apply_batches.apply_stream(spark, src, path, f"{run}/log", f"{run}/ck", max_files_per_trigger=1)
     assert _rows(raw_table.read(spark, path)) == _rows(loading.replay_stage_batches(spark, tables_dir))
 
@@ -96,7 +96,7 @@ def test_replay_restart_applies_each_batch_once(spark, data_root, tmp_path):
     stage = read_table(spark, tables_dir, "stage_batches")
     cut = stage.selectExpr("percentile_approx(ingested_at, 0.5)").collect()[0][0]
     run = str(tmp_path / "run")
-    path = loading._import_raw(spark, tables_dir, run)
+    path = loading.raw_of_run(spark, run, tables_dir)
     replay.apply_batches(spark, path, stage.filter(F.col("ingested_at") <= F.lit(cut)), f"{run}/log")
     replay.apply_batches(spark, path, stage, f"{run}/log")   # picks up the rest only
     replay.apply_batches(spark, path, stage, f"{run}/log")   # nothing left to apply
