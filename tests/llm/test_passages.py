@@ -1,4 +1,4 @@
-"""Repeated passages, shared test items and term use against plain versions, over small tables with odd rows.
+"""Repeated passages, shared test items, term use and the address filter against plain versions, over small tables with odd rows.
 
 All texts are made up for the tests.
 """
@@ -7,9 +7,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from ratewise.llm import decontamination, periodic_runs, source_divergence
+from ratewise.llm import decontamination, periodic_runs, source_divergence, url_filter
 
 DOCS = "doc_id long, text string, lang string, source string, n long, items string, found string"
 
@@ -130,3 +132,12 @@ def test_term_use_of_sources(spark, monkeypatch):
                 want += [(lang, s, part, item, value, k + 1) for k, (value, item) in enumerate(ranked)]
     assert sorted(map(tuple, source_divergence.divergence(docs).collect())) == sorted(want)
     assert {w[2] for w in want} == {"pair", "term"}
+
+
+@pytest.mark.parametrize("size", [100, 200_000])
+def test_few_unlisted_addresses_pass_the_filter(spark, size):
+    keys = spark.range(2 * size).select("id", F.concat(F.lit("="), F.col("id").cast("string")).alias("key"))
+    words = url_filter.bloom_filter(keys.filter(F.col("id") < size))
+    rows = np.array(keys.orderBy("id").select(F.xxhash64("key"), url_filter.place("key")).collect(), np.int64)
+    passed = url_filter.possible(words, rows[:, 0].copy(), rows[:, 1].copy())
+    assert passed[:size].all() and passed[size:].mean() < 0.01
