@@ -32,3 +32,9 @@ DEFAULT_RUN_TIME = _dt.datetime(2026, 7, 15, 0, 0, 0, tzinfo=_dt.timezone.utc)
 REPORT_SERIES = ("FXCAJKRA", "FXCAJZEL", "FXCAJVOR")
 
 KEY = ("series_id", "observation_date")
+
+# Currency that amounts are converted into by default.
+REPORTING_CURRENCY = "KRA"
+
+# Volatility is forecast from this day on, by a model that has seen only earlier ones.
+FORECAST_CUT = _dt.date(2026, 1, 1)

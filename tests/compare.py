@@ -6,7 +6,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("rate_observations", "rate_series", "load_requests", "rate_payloads", "stage_batches")
+TABLES = ("rate_observations", "rate_series", "load_requests", "rate_payloads", "stage_batches", "orders")
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:

@@ -1,16 +1,20 @@
 """Streaming jobs fed in several micro-batches end where the batch jobs end."""
 
+import datetime as dt
 import math
 import os
 import time
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from ratewise import schemas
 from ratewise.jobs import loading, models
 from ratewise.jobs import requests as rjobs
-from ratewise.operators import quality
+from ratewise.operators import features as feat
+from ratewise.operators import quality, staging
 from ratewise.sinks import raw_table
 from ratewise.streaming import apply_batches, features, freshness, normalize
 
@@ -122,3 +126,24 @@ def test_features_stream_keeps_untouched_series_of_a_bucket(spark, data_root, tm
     state = str(tmp_path / "state")
     features.features_stream(spark, src, state, str(tmp_path / "ck"), n_buckets=1, max_files_per_trigger=1)
     assert _rows(features.read_features(spark, state)) == _rows(models.features(spark, tables_dir))
+
+
+def test_features_stream_renews_only_altered_years(spark, tmp_path):
+    """A new day leaves the files of earlier years alone; a late day in a sparse series alters rows years later."""
+    day, stamp = lambda k, gap: dt.date(2010, 1, 5) + dt.timedelta(days=k * gap), dt.datetime(2026, 6, 1)
+    rows = [("DAILY", day(k, 1), float(k % 17), stamp, "s") for k in range(1500)]
+    rows += [("SPARSE", day(k, 150), float(k * k % 23), stamp, "s") for k in range(30)]
+    loads = [[r for k, r in enumerate(rows) if k not in (1499, 1505)], [rows[1499]], [rows[1505]]]
+    src, state, files = tmp_path / "raw", tmp_path / "state", []
+    src.mkdir()
+    for k, load in enumerate(loads):
+        columns = list(zip(*load))
+        types = [pa.string(), pa.date32(), pa.float64(), pa.timestamp("us", "UTC"), pa.string()]
+        pq.write_table(pa.table([pa.array(c, t) for c, t in zip(columns, types)], schemas.RAW.fieldNames()), src / f"{k}.parquet")
+        features.features_stream(spark, str(src), str(state), str(tmp_path / "ck"), n_buckets=1)
+        files.append({str(p.relative_to(state)) for p in (state / "features").rglob("*.parquet")})
+    changed = lambda a, b: {int(f.split("obs_year=")[1][:4]) for f in a ^ b}
+    assert changed(files[0], files[1]) == {2014}  # the day and the rows after it; the sparse series has some in later years
+    assert changed(files[1], files[2]) >= {2012, 2017} and 2010 not in changed(files[1], files[2])
+    whole = staging.latest_per_key(staging.staging(spark.read.schema(schemas.RAW).parquet(str(src))))
+    assert _rows(features.read_features(spark, str(state))) == _rows(feat.features(whole))
