@@ -8,10 +8,11 @@ subset less any one shingle.  Segments outnumber the differences that a linked
 pair may have, so the pair meets under at least one key, and in fact under so
 many that a document which meets others under too few keys can be dropped.
 
-First a sample of each set's shingles tells whether any other document can link
-with it at all, which for most it cannot; only the rest are indexed.  A linked
-pair has three quarters of either sample in common, and a document is dropped
-below two fifths: that a link is lost so is less likely than one in 10**8.
+First a part of each set's shingles, those with the lowest hashes, tells whether
+any other document can link with it at all, which for most it cannot; only the
+rest are indexed.  A linked document lacks at most a quarter of the set's
+shingles, so all of the part beyond that number must occur in other documents.
+That holds for every set, so no link is lost.
 
 The documents left form clusters by the keys they share.  Clusters are cut into
 blocks, and every pair of blocks is verified on whole sets in one task.  Pairs
@@ -41,10 +42,8 @@ PERCENT = 75
 FALSE_KEY_COST, COMMON_SHINGLES, SHORT_COST = 120.0, 9, 4.0
 #: Segments are planned for this many times the differences of a linked pair; a document can then leave out its commonest keys.
 MARGIN = 1.5
-#: A set's sample has this many shingles or up to twice as many; the percentage of them that others must have too.
-SAMPLE_SHINGLES, SAMPLE_PERCENT = 64, 40
-#: A table of at most this many short rows may be sent to every task.
-BROADCAST_ROWS = 1_000_000
+#: Shares of the range of hashes that a set's first part may take; small sets need a larger one to hold enough shingles.
+FIRST_SHARES = (0.4, 0.5, 0.625, 0.75, 1.0)
 #: Most documents, and about the most shingles, in a block.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1000, 1_000_000
 SHINGLES_AT_ONCE = 4096
@@ -115,11 +114,28 @@ def bands(size: int) -> list[int]:
     return [band, band + 1] if size * 100 >= PERCENT * (2 << band) else [band]
 
 
-def sample_keys(shingles: np.ndarray, band: int) -> tuple[np.ndarray, int]:
-    """The keys of a set's sample in a size band, and how many of them others must have: hashes below the band's limit."""
-    limit = np.uint64(min(2**64 - 1, (SAMPLE_SHINGLES << 64) >> band))
-    sample = shingles[:np.searchsorted(shingles, limit, "right")]
-    return mix(sample * SINGLE_CODE + np.uint64(band)), len(sample) * SAMPLE_PERCENT // 100
+def lacking(size: int) -> int:
+    """The most of a set's shingles that a linked set can lack."""
+    return size * (100 - PERCENT) // 100
+
+
+@lru_cache(maxsize=64)
+def first_limit(band: int) -> int:
+    """The hash up to which shingles belong to the first part, for all sets in a size band."""
+    size = 1 << band
+    enough = lambda share: size * share - 3 * math.sqrt(size * share * (1 - share)) > lacking(size)
+    return min(2**64 - 1, int(next(share for share in FIRST_SHARES if share == 1 or enough(share)) * 2**64))
+
+
+def first_part(shingles: np.ndarray, band: int) -> tuple[np.ndarray, int]:
+    """A set's first part in a size band, and how many of it every linked set has; from 0 down, that tells nothing."""
+    part = shingles[:np.searchsorted(shingles, np.uint64(first_limit(band)), "right")]
+    return part, len(part) - lacking(len(shingles))
+
+
+def first_keys(shingles: np.ndarray, band: int) -> tuple[np.ndarray, int]:
+    part, least = first_part(shingles, band)
+    return mix(part * SINGLE_CODE + np.uint64(band)), least
 
 
 def set_code(shingles: np.ndarray) -> int:
@@ -132,17 +148,18 @@ def typed(docs: DataFrame) -> DataFrame:
 
 
 def document_sets(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and the set's number ``node`` (null for the empty set)."""
+    """doc_id, n_shingles, the set's number ``node`` (null for the empty set), and whether its first part is too small to judge it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes = [], []
+            sizes, nodes, unsure = [], [], []
             for shingles in shingle_sets(batch.column(1), SHINGLE_WORDS):
                 sizes.append(len(shingles))
                 nodes.append(set_code(shingles) if len(shingles) else None)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())],
-                                             ["doc_id", "n_shingles", "node"])
+                unsure.append(len(shingles) > 0 and any(first_part(shingles, band)[1] < 1 for band in bands(len(shingles))))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+                                              pa.array(unsure, pa.bool_())], ["doc_id", "n_shingles", "node", "unsure"])
 
-    return typed(docs).mapInArrow(run, "doc_id long, n_shingles long, node long")
+    return typed(docs).mapInArrow(run, "doc_id long, n_shingles long, node long, unsure boolean")
 
 
 def index(docs: DataFrame, keys_of: Callable[[np.ndarray, int], tuple[np.ndarray, int]]) -> DataFrame:
@@ -211,11 +228,10 @@ def meeting(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def candidates(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """doc_id, node, n_shingles and text of one document for every set that may link with another set."""
-    _, enough = meeting(index(docs, sample_keys))
-    one = tables.keep(sets.join(enough.select("node").distinct(), "node").groupBy("node", "n_shingles")
-                      .agg(F.min("doc_id").alias("doc_id")), "candidates")
-    small = one.count() <= BROADCAST_ROWS
-    return tables.keep(typed(docs).join(F.broadcast(one) if small else one, "doc_id"), "candidate-texts")
+    _, enough = meeting(index(docs, first_keys))
+    able = enough.select("node").union(sets.filter("unsure").select("node")).distinct()
+    one = tables.keep(sets.join(able, "node").groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id")), "candidates")
+    return tables.keep(typed(docs).join(one, "doc_id"), "candidate-texts")
 
 
 def clusters(chosen: DataFrame) -> DataFrame:
