@@ -44,6 +44,8 @@ FALSE_KEY_COST, COMMON_SHINGLES, SHORT_COST = 120.0, 9, 4.0
 MARGIN = 1.5
 #: Shares of the range of hashes that a set's first part may take; small sets need a larger one to hold enough shingles.
 FIRST_SHARES = (0.4, 0.5, 0.625, 0.75, 1.0)
+#: A table of at most this many short rows may be sent to every task, so that texts need no shuffle.
+BROADCAST_ROWS = 1_000_000
 #: Most documents, and about the most shingles, in a block.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1000, 1_000_000
 SHINGLES_AT_ONCE = 4096
@@ -231,7 +233,8 @@ def candidates(docs: DataFrame, sets: DataFrame) -> DataFrame:
     _, enough = meeting(index(docs, first_keys))
     able = enough.select("node").union(sets.filter("unsure").select("node")).distinct()
     one = tables.keep(sets.join(able, "node").groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id")), "candidates")
-    return tables.keep(typed(docs).join(one, "doc_id"), "candidate-texts")
+    small = one.count() <= BROADCAST_ROWS
+    return tables.keep(typed(docs).join(F.broadcast(one) if small else one, "doc_id"), "candidate-texts")
 
 
 def clusters(chosen: DataFrame) -> DataFrame:
