@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.llm import tables
+from ratewise.llm import groups, tables
 from ratewise.llm.components import components
 
 BITS = 512
@@ -113,7 +113,7 @@ MIN_LIKENESS = 0.9
 MOST_APART = int(np.arccos(MIN_LIKENESS) * BITS / np.pi)
 #: The chance that a pair as far apart as alike ones can be shares no band; for closer pairs it is far less.
 MISS = 0.001
-#: About the most fingerprints that share a band's bits, and the most in a block; two blocks are compared at once.
+#: About the most fingerprints that share a band's bits, and the most in a block; a task compares up to two blocks.
 BAND_FINGERPRINTS, BLOCK_FINGERPRINTS = 1500, 2000
 
 
@@ -133,7 +133,7 @@ def bands(documents: int) -> np.ndarray:
 
 
 def banded(marked: DataFrame) -> DataFrame:
-    """node, fingerprint and ``band`` for every band: a number for the band and the bits sampled in it."""
+    """node, its fingerprint as ``content``, and for every band a ``group``: a number for the band and the bits sampled in it."""
     places = bands(marked.count())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,22 +143,25 @@ def banded(marked: DataFrame) -> DataFrame:
             bits = np.unpackbits(as_bytes(batch.column(1)), axis=1)
             for k, chosen in enumerate(places):
                 key = bits[:, chosen] @ (1 << np.arange(len(chosen), dtype=np.int64)) + (k << 32)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(key, pa.int64())], ["node", "fingerprint", "band"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(key, pa.int64())], ["node", "content", "group"])
 
-    return marked.select("node", "fingerprint").mapInArrow(run, "node long, fingerprint binary, band long")
+    return marked.select("node", "fingerprint").mapInArrow(run, "node long, content binary, group long")
 
 
-def as_bytes(column: pa.Array) -> np.ndarray:
+def as_bytes(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BITS // 8)
 
 
 def linked(marks: np.ndarray) -> np.ndarray:
-    """For each fingerprint the smallest position that it reaches through alike ones."""
+    """For each fingerprint the smallest position that it reaches through alike ones.
+
+    Half of the bits already part most pairs by more than alike ones may differ in all.
+    """
     signs = np.unpackbits(marks, axis=1).astype(np.float32) * 2 - 1
-    link = signs @ signs.T >= BITS - 2 * MOST_APART
+    half = signs[:, ::2].copy()
     label = np.arange(len(marks), dtype=np.int32)
-    some = np.flatnonzero(link.sum(axis=1) > 1)
-    link = link[np.ix_(some, some)]
+    some = np.flatnonzero((half @ half.T >= BITS // 2 - 2 * MOST_APART).sum(axis=1) > 1)
+    link = signs[some] @ signs[some].T >= BITS - 2 * MOST_APART
     near = np.arange(len(some), dtype=np.int32)
     while len(some):
         new = np.where(link, near[None, :], np.int32(len(some))).min(axis=1)
@@ -170,24 +173,11 @@ def linked(marks: np.ndarray) -> np.ndarray:
     return label
 
 
-def links(rows: DataFrame) -> DataFrame:
-    """Links ``a`` - ``b`` that connect exactly the nodes which alike pairs within the bands connect.
-
-    A band's members are cut into blocks, and every pair of blocks is compared in one task.
-    """
-    full = rows.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_FINGERPRINTS).cast("int").alias("blocks")).filter("blocks > 1")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    placed = (rows.join(F.broadcast(full), "band", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-              .withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("node", "fingerprint", "band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
-
-    def compare(group: pa.Table) -> pa.Table:
-        nodes = group["node"].to_numpy()
-        label = linked(as_bytes(group["fingerprint"]))
-        moved = np.flatnonzero(label != np.arange(len(label)))
-        return pa.table({"a": pa.array(nodes[moved]), "b": pa.array(nodes[label[moved]])})
-
-    return placed.groupBy("band", "i", "j").applyInArrow(compare, "a long, b long")
+def links(one: DataFrame) -> DataFrame:
+    """Links ``a`` - ``b`` that connect exactly the nodes which alike pairs within the bands connect."""
+    rows = banded(one)
+    blocks = rows.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_FINGERPRINTS).cast("int").alias("blocks"))
+    return groups.links(rows, blocks, one.select("node", F.col("fingerprint").alias("content")), lambda marks: linked(as_bytes(marks)))
 
 
 def alike(marked: DataFrame) -> DataFrame:
@@ -198,7 +188,7 @@ def alike(marked: DataFrame) -> DataFrame:
     fingerprints are compared with others only once.
     """
     one = tables.keep(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("n")), "distinct-fingerprints")
-    parts = components(links(banded(one)))
+    parts = components(links(one))
     named = one.join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
     first = named.groupBy("part").agg(F.min("node").alias("alike_id"), F.sum("n").alias("n")).filter("n > 1").drop("n")
     return marked.select("doc_id", "fingerprint").join(named.join(first, "part").select("fingerprint", "alike_id"), "fingerprint").select("doc_id", "alike_id")

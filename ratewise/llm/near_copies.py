@@ -14,9 +14,9 @@ rest are indexed.  A linked document lacks at most a quarter of the set's
 shingles, so all of the part beyond that number must occur in other documents.
 That holds for every set, so no link is lost.
 
-The documents left form clusters by the keys they share.  Clusters are cut into
-blocks, and every pair of blocks is verified on whole sets in one task.  Pairs
-are never written out: a block reports how its documents hang together.
+The documents left form clusters by the keys they share, in which pairs are
+verified on whole sets.  Pairs are never written out: a task reports how its
+documents hang together.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratewise.llm import tables
+from ratewise.llm import groups, tables
 from ratewise.llm.components import components
 from ratewise.llm.words import mix, shingle_sets
 
@@ -279,23 +279,14 @@ def linked(sets: list[np.ndarray]) -> np.ndarray:
         label = new
 
 
-def verified(chosen: DataFrame, grouped: DataFrame) -> DataFrame:
+def verified(chosen: DataFrame, clustered: DataFrame) -> DataFrame:
     """Links ``a`` - ``b`` that connect exactly the nodes which links connect."""
-    size = chosen.select("node", "n_shingles").join(grouped, "node").groupBy("component").agg(
+    clustered = clustered.withColumnRenamed("component", "group")
+    blocks = chosen.select("node", "n_shingles").join(clustered, "node").groupBy("group").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    places = tables.keep(grouped.join(size, "component"), "places")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    placed = (chosen.select("node", "text").join(places, "node").withColumn("block", block)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("node", "text", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
-
-    def compare(group: pa.Table) -> pa.Table:
-        nodes = group["node"].to_numpy()
-        label = linked(list(shingle_sets(group["text"].combine_chunks(), SHINGLE_WORDS)))
-        moved = np.flatnonzero(label != np.arange(len(label)))
-        return pa.table({"a": pa.array(nodes[moved]), "b": pa.array(nodes[label[moved]])})
-
-    return placed.groupBy("component", "i", "j").applyInArrow(compare, "a long, b long")
+    texts = chosen.select("node", F.col("text").alias("content"))
+    return groups.links(texts.join(clustered, "node"), blocks, texts,
+                        lambda found: linked(list(shingle_sets(found.combine_chunks(), SHINGLE_WORDS))))
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
