@@ -80,6 +80,21 @@ def test_correlations_of_odd_series(spark, monkeypatch):
         assert got[pair][1] == (None if r is None else pytest.approx(r, abs=1e-7)), pair
 
 
+def test_correlations_send_each_series_to_a_bounded_number_of_tasks(spark, monkeypatch):
+    """However many series there are, a series is not sent once more for every few of them."""
+    tasks = lambda n: correlation.return_correlations(spark.createDataFrame(
+        [("A", DAY, 0.1)], "series_id string, observation_date date, pct_change double"), n).rdd.getNumPartitions()
+    assert tasks(2000) == tasks(20000)
+    monkeypatch.setattr(correlation, "TILE", 3)
+    rng = np.random.default_rng(2)
+    series = {f"S{k}": rng.normal(0, 0.01, 30) for k in range(20)}
+    df = spark.createDataFrame([(s, DAY + dt.timedelta(days=d), float(x)) for s, values in series.items() for d, x in enumerate(values)],
+                               "series_id string, observation_date date, pct_change double")
+    for n in (1, 20, 400):  # one block, and more blocks than have series
+        got = {(r.series_a, r.series_b): r.correlation for r in correlation.return_correlations(df, n).collect()}
+        assert got == {(a, b): pytest.approx(np.corrcoef(series[a], series[b])[0, 1], abs=1e-9) for a in series for b in series if a < b}
+
+
 def test_quotes_skip_bad_rates_and_end_with_the_series(spark):
     day = lambda k: DAY + dt.timedelta(days=k)
     rates = spark.createDataFrame([("A", day(0), 2.0), ("A", day(2), 0.0), ("A", day(3), math.nan), ("A", day(5), 3.0), ("A", day(7), math.nan)],
