@@ -97,7 +97,11 @@ def replay_winners(stage: DataFrame) -> DataFrame:
     with a map-side partial step, so a key restated by thousands of batches
     is folded before the shuffle.
     """
-    accepted = stage.join(rejected_batches(stage), "batch_id", "left_anti")
+    return last_rows(stage.join(rejected_batches(stage), "batch_id", "left_anti"))
+
+
+def last_rows(accepted: DataFrame) -> DataFrame:
+    """Per key, the row of the last of these batches that holds it."""
     best = F.max(F.struct("ingested_at", "batch_id", "value", "source")).alias("b")
     return accepted.groupBy(*KEY).agg(best).select(*KEY, "b.value", "b.ingested_at", "b.source")
 

@@ -92,6 +92,21 @@ def test_apply_stream_batches_in_load_order(spark, data_root, tmp_path):
     assert _rows(raw_table.read(spark, path)) == _rows(loading.replay_stage_batches(spark, tables_dir))
 
 
+def test_apply_stream_merges_rows_it_worked_out_once(spark, tmp_path, monkeypatch):
+    """The merge reads its batch several times, so it gets written rows, not the work on all staged ones."""
+    day, first, second = dt.date(2026, 3, 2), dt.datetime(2026, 6, 1), dt.datetime(2026, 6, 2)
+    staged = [(1, "A", day, 1.0, first, "s"), (2, "A", day, 2.0, second, "s"), (2, "A", day, 2.0, second, "s"),
+              (3, "B", day, 3.0, second, "s"), (3, "B", day, 4.0, second, "s"), (3, "C", day, 5.0, second, "s")]
+    spark.createDataFrame(staged, schemas.STAGE_BATCHES).write.parquet(str(tmp_path / "stage"))
+    upsert, read = raw_table.upsert, []
+    monkeypatch.setattr(raw_table, "upsert", lambda s, path, batch: read.extend(batch.inputFiles()) or upsert(s, path, batch))
+    apply_batches.apply_stream(spark, str(tmp_path / "stage"), str(tmp_path / "raw"), str(tmp_path / "log"), str(tmp_path / "ck"))
+    assert read and all("/log/winners/" in f for f in read)
+    assert [tuple(r)[:3] for r in raw_table.read(spark, str(tmp_path / "raw")).collect()] == [("A", day, 2.0)]
+    listed = spark.read.parquet(str(tmp_path / "log" / "rejected")).collect()
+    assert [(r.batch_id, r.series_id, r.n_rows, r.n_values) for r in listed] == [(3, "B", 2, 2)]
+
+
 def test_replay_restart_applies_each_batch_once(spark, data_root, tmp_path):
     from pyspark.sql import functions as F
     from ratewise.plans import replay
