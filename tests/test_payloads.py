@@ -187,3 +187,10 @@ def test_stream_normalize_equals_batch(spark, data_root, folder):
         return sorted((r[0], r[1], r[2], "nan" if math.isnan(r[3]) else r[3]) for r in df.collect())
 
     assert rows(streams.stream_normalize_payloads(spark, tables_dir)) == rows(jobs.normalize_payloads(spark, tables_dir))
+
+
+def test_answers_are_parsed_once_whatever_is_filtered(spark, made_up, capsys):
+    for use in (P.normalize, P.api_values, P.quarantine, P.skipped, P.latest_answers):
+        use(P.judge(made_up)).explain(True)
+        plan = capsys.readouterr().out.partition("== Optimized Logical Plan ==")[2].partition("== Physical Plan ==")[0]
+        assert plan.count("parseJson") == 1, use
