features_as_first_known: deal loaded rows out by key once

Symptom: features_as_first_known shuffled every staged row four times and was stopped for its disk use on 0.10 GB of input.
Evidence: The rows were shuffled to find refused batches, by batch to leave those out, by key and load time to fold loads of one moment, and by key for the versions. On 0.10 GB 713 MB had been written when the run was stopped; on 0.01 GB it wrote 67 MB.
Fix: The ids of refused batches are stored first, so Spark knows how few they are and sends them to the staged rows; a long list still gets a shuffle join. Loads are then dealt out by key, which serves the folding and the versions. value_history deals out by key in the same way, but stores nothing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1265 -> 1161 s, shuffle 8.47 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 2.64 GB, longest task 28 -> 31 s, peak JVM execution memory of a task 805 -> 403 MB; at 6 GB of input CPU 6872 -> 5351 s, shuffle 53.68 -> 25.42 GB, spill 0.00 -> 0.00 GB, read 16.05 -> 16.06 GB, longest task 47 -> 49 s, peak JVM execution memory of a task 839 -> 470 MB; with hot keys, at 1 GB of input CPU 1067 -> 1008 s, shuffle 6.09 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 2.65 -> 2.66 GB, longest task 35 -> 39 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -58,7 +58,7 @@ def return_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def features_as_first_known(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the feature mart as it stood when each day was first loaded."""
     run = new_run_dir(spark, "first-known")
-    return publish_table(first_known.features_as_first_known(history.value_history(spark, tables_dir)),
+    return publish_table(first_known.features_as_first_known(history.value_history(spark, tables_dir, run)),
                          FIRST_KNOWN_TABLE, f"{run}/features_as_first_known", run)
 
 

@@ -6,14 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewise import config
 from ratewise.operators import history, repair, reports, staging
+from ratewise.operators.merge import rejected_batches
 from ratewise.session import new_run_dir
 from ratewise.sinks import raw_table
 from ratewise.sources.tables import read_observations, read_table
 
 
-def value_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every value of each series and day with the time it was current, to repeat an analysis on what was known then."""
-    return history.value_versions(read_observations(spark, tables_dir), read_table(spark, tables_dir, "stage_batches"))
+def value_history(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Every value of each series and day with the time it was current, to repeat an analysis on what was known then.
+
+    A job that writes gives its ``run_dir``, where the ids of refused batches are then kept.
+    """
+    stage, refused = read_table(spark, tables_dir, "stage_batches"), None
+    if run_dir:
+        rejected_batches(stage).write.parquet(f"{run_dir}/refused")
+        refused = spark.read.schema("batch_id long").parquet(f"{run_dir}/refused")
+    return history.value_versions(read_observations(spark, tables_dir), stage, refused)
 
 
 def calendar_rates(spark: SparkSession, tables_dir: str) -> DataFrame:

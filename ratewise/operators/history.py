@@ -10,7 +10,7 @@ from ratewise.operators import features as feat
 from ratewise.operators.merge import KEY, rejected_batches
 
 
-def value_versions(raw: DataFrame, stage: DataFrame) -> DataFrame:
+def value_versions(raw: DataFrame, stage: DataFrame, refused: DataFrame | None = None) -> DataFrame:
     """Every value each key has had, with the time it was current.
 
     Loaded rows are the complete rows of the raw table and all rows of staged
@@ -19,14 +19,18 @@ def value_versions(raw: DataFrame, stage: DataFrame) -> DataFrame:
     then the greater value (NaN greatest).  A value equal to the one before it
     starts no new version.  A key's versions follow each other without a break,
     the last one without an end.
+
+    ``refused`` has the ids of the batches to leave out, if they are stored
+    already: Spark then knows how few they are and does not shuffle the staged
+    rows to leave them out.
     """
     stored = raw.dropna(subset=["ingested_at", *KEY]).filter("value IS NOT NULL")
-    accepted = stage.join(rejected_batches(stage), "batch_id", "left_anti")
-    place = lambda staged, batch: F.struct(F.lit(staged).alias("staged"), batch.alias("batch_id"), F.col("value")).alias("row")
-    loaded = (stored.select(*KEY, "ingested_at", place(False, F.lit(None).cast("long")))
-              .unionByName(accepted.select(*KEY, "ingested_at", place(True, F.col("batch_id")))))
-    # Folded per load time before the shuffle, so that a key's window has one row for each time it was loaded.
-    at_once = (loaded.groupBy(*KEY, F.col("ingested_at").alias("valid_from")).agg(F.max("row").alias("row"))
+    accepted = stage.join(rejected_batches(stage) if refused is None else refused, "batch_id", "left_anti")
+    place = lambda staged, batch: (F.col("ingested_at").alias("valid_from"), F.lit(staged).alias("staged"), batch.alias("batch_id"), "value")
+    loaded = (stored.select(*KEY, *place(False, F.lit(None).cast("long")))
+              .unionByName(accepted.select(*KEY, *place(True, F.col("batch_id")))))
+    # Dealt out by key once, for the rows of one load time and for the windows over all load times of a key.
+    at_once = (loaded.repartition(*KEY).groupBy(*KEY, "valid_from").agg(F.max(F.struct("staged", "batch_id", "value")).alias("row"))
                .select(*KEY, "valid_from", F.col("row.value").alias("value")))
     by_time = Window.partitionBy(*KEY).orderBy("valid_from")
     changes = (at_once.withColumn("before", F.lag("value").over(by_time))
