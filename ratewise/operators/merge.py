features_after_replay: find conflicting batches without holding all keys

Symptom: features_after_replay spills to disk when tasks have little memory, mostly while it looks for staged batches that hold a key with two values.
Evidence: A batch seldom repeats a key, so the hash tables kept before and after that shuffle had an entry for nearly every row; with 1.1 GB for six tasks and 10 million staged rows they spilled 316 of 418 MB. All keys were then cached, and the staged rows shuffled twice more to leave the refused batches out.
Fix: Rows go to their task as they are and are compared in sorted order, one key at a time. The ids of conflicting batches are written once and read by the later steps instead of the cache. The check for conflicts is shared, so the other jobs on staged batches change too.
Effect: at 1 GB of input CPU 1196 -> 1100 s, shuffle 7.47 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 4.12 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 5704 -> 4871 s, shuffle 47.08 -> 28.67 GB, spill 1.36 -> 0.30 GB, read 38.88 -> 25.62 GB, longest task 19 -> 31 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1531 -> 1335 s, shuffle 6.81 -> 5.65 GB, spill 0.00 -> 0.00 GB, read 6.43 -> 4.16 GB, longest task 34 -> 15 s, peak JVM execution memory of a task 4368 -> 772 MB.

@@ -31,11 +31,16 @@ def key_value_spread(stage: DataFrame) -> DataFrame:
     """Per (batch_id, key): whether its rows carry more than one value.
 
     ``min != max`` equals "more than one distinct value" under Spark's double
-    semantics (NaN equals NaN, -0.0 equals 0.0), and unlike a distinct count
-    it is a plain partial aggregate with a single shuffle.
+    semantics (NaN equals NaN, -0.0 equals 0.0); NULLs do not count.
+
+    A batch seldom repeats a key, so there are about as many keys as rows.  They
+    are dealt out first: folding them before the shuffle would hold a task's
+    rows and spare none.  Over structs Spark takes min and max from sorted rows,
+    which needs about half the memory of a hash table with an entry for each key.
     """
-    return (stage.groupBy("batch_id", *KEY)
-            .agg((F.min("value") != F.max("value")).alias("conflict")))
+    value = F.when(F.col("value").isNotNull(), F.struct("value"))
+    return (stage.select("batch_id", *KEY, "value").repartition("batch_id", *KEY).groupBy("batch_id", *KEY)
+            .agg((F.min(value)["value"] != F.max(value)["value"]).alias("conflict")))
 
 
 def rejected_batches(stage: DataFrame) -> DataFrame:

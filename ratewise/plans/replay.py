@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import time
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,36 +35,35 @@ def apply_batches(spark: SparkSession, raw_path: str, stage: DataFrame, log_dir:
     Appends to ``log_dir/rejected`` the conflicting keys of rejected batches,
     to ``log_dir/winners`` the rows that go into the table, and to
     ``log_dir/applied`` and ``log_dir/refused`` the batch ids.  Returns the
-    years rewritten.  The per-(batch, key) value spread is computed once and
-    kept while it feeds the rejected list, the accepted list and the winners.
+    years rewritten.  Which batches conflict is found once and written to
+    ``log_dir/conflicting``; the later steps read that short list, so no staged
+    rows are held in memory between them.
     """
+    call = time.time_ns()
     applied_path, refused_path, winners_path = (f"{log_dir}/{part}" for part in ("applied", "refused", "winners"))
     pending = stage
     for path in (applied_path, refused_path):
         if raw_table.exists(spark, path):
             pending = pending.join(spark.read.schema("batch_id bigint").parquet(path), "batch_id", "left_anti")
-    spread = M.key_value_spread(pending).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        bad = spread.filter("conflict").select("batch_id").distinct()
-        (M.batch_key_conflicts(pending.join(bad, "batch_id", "left_semi"))
-         .write.mode("append").parquet(f"{log_dir}/rejected"))
-        accepted = pending.join(bad, "batch_id", "left_anti")
-        best = F.max(F.struct("ingested_at", "batch_id", "value", "source")).alias("b")
-        winners = accepted.groupBy(*M.KEY).agg(best)
-        if raw_table.exists(spark, winners_path):
-            earlier = (spark.read.schema(WINNERS_SCHEMA).parquet(winners_path).groupBy(*M.KEY)
-                       .agg(F.max(F.struct("ingested_at", "batch_id")).alias("last")))
-            newer = F.col("last").isNull() | (F.struct("b.ingested_at", "b.batch_id") >= F.col("last"))
-            winners = winners.join(earlier, M.KEY, "left").filter(newer)
-        call = time.time_ns()
-        (winners.select(*M.KEY, "b.value", "b.ingested_at", "b.source", "b.batch_id")
-         .write.parquet(f"{winners_path}/call={call}"))
-        rows = spark.read.schema(WINNERS_SCHEMA).parquet(winners_path).filter(F.col("call") == call)
-        years = raw_table.upsert(spark, raw_path, rows.select(*M.RAW_COLUMNS))
-        bad.write.mode("append").parquet(refused_path)
-        accepted.select("batch_id").distinct().write.mode("append").parquet(applied_path)
-    finally:
-        spread.unpersist()
+    conflicting = f"{log_dir}/conflicting/call={call}"
+    M.rejected_batches(pending).write.parquet(conflicting)
+    bad = spark.read.schema("batch_id bigint").parquet(conflicting)
+    (M.batch_key_conflicts(pending.join(bad, "batch_id", "left_semi"))
+     .write.mode("append").parquet(f"{log_dir}/rejected"))
+    accepted = pending.join(bad, "batch_id", "left_anti")
+    best = F.max(F.struct("ingested_at", "batch_id", "value", "source")).alias("b")
+    winners = accepted.groupBy(*M.KEY).agg(best)
+    if raw_table.exists(spark, winners_path):
+        earlier = (spark.read.schema(WINNERS_SCHEMA).parquet(winners_path).groupBy(*M.KEY)
+                   .agg(F.max(F.struct("ingested_at", "batch_id")).alias("last")))
+        newer = F.col("last").isNull() | (F.struct("b.ingested_at", "b.batch_id") >= F.col("last"))
+        winners = winners.join(earlier, M.KEY, "left").filter(newer)
+    (winners.select(*M.KEY, "b.value", "b.ingested_at", "b.source", "b.batch_id")
+     .write.parquet(f"{winners_path}/call={call}"))
+    rows = spark.read.schema(WINNERS_SCHEMA).parquet(winners_path).filter(F.col("call") == call)
+    years = raw_table.upsert(spark, raw_path, rows.select(*M.RAW_COLUMNS))
+    bad.write.mode("append").parquet(refused_path)
+    accepted.select("batch_id").distinct().write.mode("append").parquet(applied_path)
     return years
 
 
