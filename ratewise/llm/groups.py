@@ -53,17 +53,21 @@ def remaining(members: DataFrame, parts: DataFrame) -> DataFrame:
     """group, node and the pairs of blocks ``i``, ``j`` in which nodes outside a group's largest component meet all others.
 
     Blocks of such nodes come first in number, then those of the largest component.
+    If leaving that component out would spare no block, its nodes are dealt out
+    with the others.  A block meets itself in each of its pairs, so it needs none alone.
     """
     inside = tables.keep(members.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node")), "large-group-members")
     sizes = inside.groupBy("group", "blocks", "component").agg(F.count("*").alias("n"))
     share = lambda n: F.ceil(n * F.col("blocks") / F.col("total")).cast("int")
+    spares = F.col("apart") < F.col("blocks")
     largest = tables.keep(
         sizes.groupBy("group", "blocks").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("total"))
-        .filter("top.n < total")
-        .select("group", F.col("top.component").alias("largest"), share(F.col("total") - F.col("top.n")).alias("apart"),
-                share(F.col("top.n")).alias("together")), "largest-components")
-    alone, code = F.col("component") != F.col("largest"), F.xxhash64("node")
+        .filter("top.n < total").withColumn("apart", share(F.col("total") - F.col("top.n")))
+        .select("group", "apart", F.when(spares, F.col("top.component")).alias("largest"),
+                F.when(spares, share(F.col("top.n"))).alias("together")), "largest-components")
+    alone, code = ~F.col("component").eqNullSafe(F.col("largest")), F.xxhash64("node")
     block = F.when(alone, F.pmod(code, F.col("apart"))).otherwise(F.col("apart") + F.pmod(code, F.col("together"))).cast("int")
-    last = F.when(alone, F.col("apart") + F.col("together")).otherwise(F.col("apart")) - 1
+    last = F.when(alone, F.col("apart") + F.coalesce("together", F.lit(0))).otherwise(F.col("apart")) - 1
     return (inside.join(largest, "group").select("group", "node", block.alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+            .filter("block != other")
             .select("group", "node", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))

@@ -38,3 +38,15 @@ def test_links_connect_what_pairs_connect(spark, spread):
 def test_no_members(spark):
     members = spark.createDataFrame([], "group long, node long, content long")
     assert groups.links(members, spark.createDataFrame([], "group long, blocks int"), members.select("node", "content"), near).isEmpty()
+
+
+@pytest.mark.parametrize("blocks, copies, most", [(2, 1, 1), (5, 1, 4), (2, 90, 2), (4, 60, 4)])
+def test_nodes_meet_in_few_tasks(spark, blocks, copies, most):
+    """Every node outside the largest component meets all others, and all go to few tasks."""
+    members = spark.range(100).selectExpr("0L AS `group`", "id AS node", f"{blocks} AS blocks")
+    parts = spark.range(copies).selectExpr("id AS node", "0L AS component")
+    tasks = {}
+    for row in groups.remaining(members, parts).collect():
+        tasks.setdefault(row.node, []).append((row.i, row.j))
+    assert max(map(len, tasks.values())) <= most and all(len(set(t)) == len(t) for t in tasks.values())
+    assert all(set(tasks[a]) & set(tasks[b]) for a in range(copies, 100) for b in range(100))
